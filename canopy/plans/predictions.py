@@ -24,7 +24,8 @@ from canopy.session import scratch_path
 from canopy.sources.payloads import parse_score_requests as _parse_requests
 from canopy.sources.tables import read_table
 
-_FEATURES_STRUCT = F.struct(*[F.col(c) for c in FEATURES]).alias("features")
+def _features_struct():
+    return F.struct(*[F.col(c) for c in FEATURES]).alias("features")
 
 
 def _model(spark: SparkSession, root: str):
@@ -55,7 +56,7 @@ def predict_last_complete(spark: SparkSession, root: str, as_of: str = DEFAULT_A
         "site_id",
         F.col("bucket").alias("ts"),
         F.lit("last_complete").alias("source"),
-        _FEATURES_STRUCT,
+        _features_struct(),
         "prediction",
         "probability",
         "rule",
@@ -71,7 +72,7 @@ def predict_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     snap = L.snapshot(modelled(spark, root))
     rows = score_or_report(model, snap, ["site_id"], threshold)
     return rows.select(
-        "site_id", F.col("latest_ts").alias("ts"), F.lit("snapshot").alias("source"), _FEATURES_STRUCT, "missing", "prediction", "probability"
+        "site_id", F.col("latest_ts").alias("ts"), F.lit("snapshot").alias("source"), _features_struct(), "missing", "prediction", "probability"
     )
 
 

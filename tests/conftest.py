@@ -71,15 +71,19 @@ def _norm(v):
         import datetime as dt
 
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, list):
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(x, 4) if isinstance(x, float) else x for x in row))
+
+
 def rows_of_spark(df, cols):
-    return sorted((tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()), key=repr)
+    return sorted((tuple(_norm(r[c]) for c in cols) for r in df.select(*cols).collect()), key=_sort_key)
 
 
 def rows_of_duck(con, sql, cols):
@@ -89,14 +93,18 @@ def rows_of_duck(con, sql, cols):
     for r in rel.fetchall():
         d = dict(zip(names, r))
         out.append(tuple(_norm(d[c]) for c in cols))
-    return sorted(out, key=repr)
+    return sorted(out, key=_sort_key)
+
+
+def _close(x, y, tol):
+    if isinstance(x, (int, float)) and isinstance(y, (int, float)) and not isinstance(x, bool) and not isinstance(y, bool):
+        return abs(x - y) <= tol * max(1.0, abs(x), abs(y))
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, tol) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same_rows(left, right, tol=1e-6):
     assert len(left) == len(right), f"{len(left)} rows vs {len(right)}"
     for a, b in zip(left, right):
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                assert abs(x - y) <= tol * max(1.0, abs(x), abs(y)), (a, b)
-            else:
-                assert x == y, (a, b)
+        assert _close(a, b, tol), (a, b)
