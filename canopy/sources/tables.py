@@ -59,8 +59,11 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``: a Parquet file or folder."""
+    """Location of table ``name`` under ``root``: ``<name>.parquet``, or a folder ``<name>`` of files."""
     single = os.path.join(root, f"{name}.parquet")
+    folder = os.path.join(root, name)
+    if not os.path.exists(single) and os.path.isdir(folder):
+        return folder
     return single
 
 
