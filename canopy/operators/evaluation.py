@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.operators.prefix import running_totals
+from canopy.session import checkpoint_root
 
 _CLASSES = [0, 1]
 
@@ -135,17 +136,21 @@ def classification_report(matrix: DataFrame, with_accuracy: bool = False) -> Dat
     return out if with_accuracy else out.drop("accuracy")
 
 
-def score_points(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """Distinct scores in descending order with running positive and negative counts.
+def score_points(scored: DataFrame, score: str = "score", label: str = "label") -> tuple[DataFrame, int, int]:
+    """Distinct scores in descending order with running counts, and the class totals.
 
     Columns: score, pos, neg (rows at this score), cum_pos, cum_neg (rows at
-    or above it), cum_rows (the 1-based rank of the score).
+    or above it), cum_rows (the 1-based rank of the score). The per-score
+    table is checkpointed, so the scored rows are computed once for the
+    totals, the range boundaries and the running sums.
     """
+    checkpoint_root(scored.sparkSession)
     per = scored.groupBy(F.col(score).alias("score")).agg(
         F.sum((F.col(label) == 1).cast("long")).alias("pos"),
         F.sum((F.col(label) == 0).cast("long")).alias("neg"),
-    )
-    return running_totals(per, "score", ["pos", "neg"], descending=True)
+    ).checkpoint()
+    tot = per.agg(F.sum("pos"), F.sum("neg")).first()
+    return running_totals(per, "score", ["pos", "neg"], descending=True), int(tot[0] or 0), int(tot[1] or 0)
 
 
 def class_totals(scored: DataFrame, label: str = "label") -> tuple[int, int]:
@@ -154,12 +159,12 @@ def class_totals(scored: DataFrame, label: str = "label") -> tuple[int, int]:
     return int(r[0] or 0), int(r[1] or 0)
 
 
-def roc_curve(scored: DataFrame, score: str = "score", label: str = "label", totals: tuple[int, int] | None = None) -> DataFrame:
+def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """ROC points from (0, 0), one per distinct score in descending order."""
-    P, N = totals or class_totals(scored, label)
+    pts, P, N = score_points(scored, score, label)
     if P == 0 or N == 0:
         raise ValueError("a ROC curve needs both classes")
-    pts = score_points(scored, score, label).select(
+    curve = pts.select(
         F.col("cum_rows").cast("int").alias("step"),
         F.col("score").alias("threshold"),
         (F.col("cum_neg") / F.lit(float(N))).alias("fpr"),
@@ -168,28 +173,35 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "label", tot
     origin = pts.sparkSession.range(1).select(
         F.lit(0).alias("step"), F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")
     )
-    return origin.unionByName(pts)
+    return origin.unionByName(curve)
 
 
-def roc_auc(scored: DataFrame, score: str = "score", label: str = "label", totals: tuple[int, int] | None = None) -> DataFrame:
-    """Trapezoid area under the ROC curve, with the class counts.
+def _auc(P: int, N: int) -> F.Column:
+    """Trapezoid area: each score adds (neg/N) * (tpr_k + tpr_k-1) / 2, with tpr_k-1 = (cum_pos - pos)/P."""
+    return F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos"))) / F.lit(2.0 * P * N)
 
-    Each distinct score adds ``(neg/N) * (tpr_k + tpr_k-1) / 2``; the previous
-    point's tpr is the running count minus this score's positives, so no
-    ordered lag is needed.
-    """
-    P, N = totals or class_totals(scored, label)
-    pts = score_points(scored, score, label)
-    area = F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos"))) / F.lit(2.0 * P * N) if P and N else F.lit(None).cast("double")
-    return pts.agg(area.cast("double").alias("auc")).select("auc", F.lit(P).cast("long").alias("positives"), F.lit(N).cast("long").alias("negatives"))
+
+def _ap(P: int) -> F.Column:
+    """Average precision: each score adds (pos/P) * precision at that score."""
+    return F.sum((F.col("pos") / F.lit(float(P))) * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))))
 
 
-def pr_curve(scored: DataFrame, score: str = "score", label: str = "label", totals: tuple[int, int] | None = None) -> DataFrame:
+def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """Trapezoid area under the ROC curve, with the class counts; an error without both classes."""
+    pts, P, N = score_points(scored, score, label)
+    if P == 0 or N == 0:
+        raise ValueError("ROC area needs both classes")
+    return pts.agg(_auc(P, N).cast("double").alias("auc")).select(
+        "auc", F.lit(P).cast("long").alias("positives"), F.lit(N).cast("long").alias("negatives")
+    )
+
+
+def pr_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Precision and recall per distinct score in descending order, steps from 1."""
-    P, _ = totals or class_totals(scored, label)
+    pts, P, _ = score_points(scored, score, label)
     if P == 0:
         raise ValueError("a precision-recall curve needs positives")
-    return score_points(scored, score, label).select(
+    return pts.select(
         F.col("cum_rows").cast("int").alias("step"),
         F.col("score").alias("threshold"),
         (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))).alias("precision"),
@@ -197,26 +209,23 @@ def pr_curve(scored: DataFrame, score: str = "score", label: str = "label", tota
     )
 
 
-def average_precision(scored: DataFrame, score: str = "score", label: str = "label", totals: tuple[int, int] | None = None) -> DataFrame:
+def average_precision(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """``sum_n (R_n - R_n-1) * P_n`` over the PR points; not a trapezoid area."""
-    P, _ = totals or class_totals(scored, label)
-    pts = score_points(scored, score, label)
-    term = (F.col("pos") / F.lit(float(P))) * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg")))
-    ap = F.sum(term) if P else F.lit(None).cast("double")
-    return pts.agg(ap.cast("double").alias("ap"))
-
-
-def ranking_summary(scored: DataFrame, score: str = "score", label: str = "label", totals: tuple[int, int] | None = None) -> DataFrame:
-    """ROC area and average precision in one pass over the distinct scores, with class counts."""
-    P, N = totals or class_totals(scored, label)
-    pts = score_points(scored, score, label)
-    if not P or not N:
-        return pts.agg(F.lit(None).cast("double").alias("auc"), F.lit(None).cast("double").alias("ap")).select(
-            "auc", "ap", F.lit(P).cast("long").alias("positives"), F.lit(N).cast("long").alias("negatives"))
-    area = F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos"))) / F.lit(2.0 * P * N)
-    ap = F.sum((F.col("pos") / F.lit(float(P))) * (F.col("cum_pos") / (F.col("cum_pos") + F.col("cum_neg"))))
-    return pts.agg(area.cast("double").alias("auc"), ap.cast("double").alias("ap")).select(
-        "auc", "ap", F.lit(P).cast("long").alias("positives"), F.lit(N).cast("long").alias("negatives"))
+    pts, P, _ = score_points(scored, score, label)
+    if P == 0:
+        raise ValueError("average precision needs positives")
+    return pts.agg(_ap(P).cast("double").alias("ap"))
+
+
+def ranking_summary(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """ROC area and average precision in one pass, with class counts; null scores without both classes."""
+    pts, P, N = score_points(scored, score, label)
+    ok = P > 0 and N > 0
+    auc = _auc(P, N) if ok else F.lit(None)
+    ap = _ap(P) if ok else F.lit(None)
+    return pts.agg(auc.cast("double").alias("auc"), ap.cast("double").alias("ap")).select(
+        "auc", "ap", F.lit(P).cast("long").alias("positives"), F.lit(N).cast("long").alias("negatives")
+    )
 
 
 def feature_histograms(dataset: DataFrame, features: list[str], bins: int = 20) -> DataFrame:

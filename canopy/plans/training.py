@@ -188,11 +188,7 @@ def roc_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
     """Trapezoid ROC area of the stand-in score."""
-    s = _stand_in(spark, root)
-    totals = E.class_totals(s)
-    if 0 in totals:
-        raise ValueError("ROC area needs both classes")
-    return E.roc_auc(s, totals=totals)
+    return E.roc_auc(_stand_in(spark, root))
 
 
 def pr_curve(spark: SparkSession, root: str) -> DataFrame:
@@ -202,11 +198,7 @@ def pr_curve(spark: SparkSession, root: str) -> DataFrame:
 
 def average_precision(spark: SparkSession, root: str) -> DataFrame:
     """Average precision of the stand-in score."""
-    s = _stand_in(spark, root)
-    totals = E.class_totals(s)
-    if totals[0] == 0:
-        raise ValueError("average precision needs positives")
-    return E.average_precision(s, totals=totals)
+    return E.average_precision(_stand_in(spark, root))
 
 
 def _rule_scored(spark: SparkSession, root: str) -> DataFrame:
@@ -271,9 +263,8 @@ def model_roc_curve(spark: SparkSession, root: str) -> DataFrame:
     Columns: curve ('roc' or 'pr'), step, threshold, x (fpr or recall), y (tpr or precision).
     """
     scored = test_scored(training_run(spark, root)).select("label", F.col("probability").alias("score"))
-    totals = E.class_totals(scored)
-    roc = E.roc_curve(scored, totals=totals).select(F.lit("roc").alias("curve"), "step", "threshold", F.col("fpr").alias("x"), F.col("tpr").alias("y"))
-    pr = E.pr_curve(scored, totals=totals).select(F.lit("pr").alias("curve"), "step", "threshold", F.col("recall").alias("x"), F.col("precision").alias("y"))
+    roc = E.roc_curve(scored).select(F.lit("roc").alias("curve"), "step", "threshold", F.col("fpr").alias("x"), F.col("tpr").alias("y"))
+    pr = E.pr_curve(scored).select(F.lit("pr").alias("curve"), "step", "threshold", F.col("recall").alias("x"), F.col("precision").alias("y"))
     return roc.unionByName(pr)
 
 
