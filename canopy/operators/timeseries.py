@@ -97,13 +97,13 @@ def forward_fill(
     in_chunk = Window.partitionBy(*part).orderBy(order)
     running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumn("_rn", F.row_number().over(in_chunk))
-    for c in channels:
-        rows = rows.withColumn(
-            f"_last_{c}",
-            F.last(F.when(F.col(c).isNotNull(), F.struct(F.col("_rn").alias("i"), F.col(c).alias("v"))), True).over(
-                running
-            ),
-        )
+    lasts = [
+        F.last(F.when(F.col(c).isNotNull(), F.struct(F.col("_rn").alias("i"), F.col(c).alias("v"))), True)
+        .over(running)
+        .alias(f"_last_{c}")
+        for c in channels
+    ]
+    rows = rows.select("*", *lasts)
 
     # One row per chunk: its size and each channel's last original value.
     summary = rows.groupBy(*part).agg(

@@ -18,14 +18,21 @@ from canopy.operators.monitor import kpis, missing_features, threshold_alert
 from canopy.operators.readings import fallback_window
 from canopy.operators.timeseries import align
 from canopy.plans.common import DEFAULT_AS_OF, cleaned
-from canopy.session import scratch_path
+from canopy.session import checkpoint_root, scratch_path
 
 _KEYS = ["site_id", "window_minutes"]
 
 
 def monitor_window(readings: DataFrame, as_of=DEFAULT_AS_OF, minutes: int = 60) -> DataFrame:
-    """Per site, the readings of its fallback window, with ``window_minutes``."""
-    return fallback_window(readings, as_of, minutes)
+    """Per site, the readings of its fallback window, with ``window_minutes``.
+
+    The rows are checkpointed: they feed the alignment, the channel list and
+    the freshness figures, and they are bounded by the window length, so
+    writing them once is cheaper than scanning and joining them again for
+    each consumer.
+    """
+    checkpoint_root(readings.sparkSession)
+    return fallback_window(readings, as_of, minutes).checkpoint()
 
 
 def monitor_aligned(window: DataFrame) -> DataFrame:
