@@ -67,11 +67,14 @@ def site_report(
     minutes: int = 60,
     threshold: float = LABEL_THRESHOLD,
     out: str | None = None,
+    newest: DataFrame | None = None,
 ) -> DataFrame:
     """One row per site with data in its fallback window: KPI, alert, prediction, freshness.
 
     When ``out`` is given, the per-channel KPIs, the series and the 200-row
-    tail of each site's window are written under it.
+    tail of each site's window are written under it. ``newest`` may give
+    each site's newest reading time (site_id, last_ts) when a caller keeps
+    it up to date; otherwise it is computed from ``readings``.
     """
     window = monitor_window(readings, as_of, minutes)
     aligned = monitor_aligned(window)
@@ -79,7 +82,10 @@ def site_report(
     kpi = channel_kpis_of(window, aligned).where(F.col("channel") == "soil_moisture").select(
         "site_id", F.col("mean").alias("soil_moisture_mean")
     )
-    fresh = L.freshness(readings.where(F.col("site_id").isNotNull()), as_of).select("site_id", "last_ts")
+    if newest is None:
+        fresh = L.freshness(readings.where(F.col("site_id").isNotNull()), as_of).select("site_id", "last_ts")
+    else:
+        fresh = newest.groupBy("site_id").agg(F.max("last_ts").alias("last_ts"))
     report = (
         last.join(kpi, "site_id", "left")
         .join(fresh, "site_id", "left")

@@ -4,7 +4,9 @@ Readings arrive as a stream. Each micro-batch is cleaned and stored (one
 ``epoch=<id>`` folder per micro-batch, partitioned by day), then the whole
 dashboard report is recomputed over the stored readings of the trailing
 window, so late rows always count. Day partitions keep each refresh reading
-only the days its window touches.
+only the days its window touches. Each micro-batch also stores its newest
+reading time per site, so a site's freshness is a max over one small row per
+site and micro-batch rather than a scan of every stored reading.
 """
 
 from __future__ import annotations
@@ -26,10 +28,16 @@ def refresh_monitor(spark: SparkSession, sensors, sensor_types, model, store: st
     """A ``foreachBatch`` function: store the micro-batch, then recompute the report."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        clean_readings(batch, sensors, sensor_types).write.mode("overwrite").partitionBy("day").parquet(f"{store}/epoch={epoch_id}")
-        stored = spark.read.parquet(store).drop("epoch")
+        path = f"{store}/readings/epoch={epoch_id}"
+        clean_readings(batch, sensors, sensor_types).write.mode("overwrite").partitionBy("day").parquet(path)
+        added = spark.read.parquet(path)
+        added.where(F.col("site_id").isNotNull()).groupBy("site_id").agg(F.max("ts").alias("last_ts")).write.mode(
+            "overwrite"
+        ).parquet(f"{store}/newest/epoch={epoch_id}")
+        stored = spark.read.parquet(f"{store}/readings").drop("epoch")
+        newest = spark.read.parquet(f"{store}/newest")
         at = as_of if as_of is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        report = site_report(stored, model, at, minutes, threshold)
+        report = site_report(stored, model, at, minutes, threshold, newest=newest)
         report.withColumn("refreshed_at", F.lit(at).cast("timestamp")).write.mode("overwrite").parquet(f"{reports}/epoch={epoch_id}")
 
     return write
@@ -55,7 +63,7 @@ def stream_site_monitor(
     base, checkpoint = stream_folders(spark, "stream-site-monitor", out)
     model = model or training_run(spark, root).model
     sensors, types = read_table(spark, root, "sensors"), read_table(spark, root, "sensor_types")
-    store, reports = f"{base}/readings", f"{base}/reports"
+    store, reports = f"{base}/store", f"{base}/reports"
     stream = table_stream(spark, root, "readings", max_files_per_trigger)
     run_until_done(
         stream.writeStream.foreachBatch(refresh_monitor(spark, sensors, types, model, store, reports, as_of, minutes, threshold)),
