@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from canopy.operators.joins import join_catalog
 from canopy.functions.channels import (
     DEVICE_DRY_THRESHOLD,
     DEVICE_ORDER,
@@ -156,7 +157,7 @@ def encode_payloads(cycles: DataFrame, sensors: DataFrame, sensor_types: DataFra
     )
     # The sensor-type catalogue has a fixed, small size, so its units travel as literals.
     units = {r["channel"]: r["unit"] for r in sensor_types.select(F.lower(F.trim("code")).alias("channel"), "unit").collect()}
-    rows = cycles.join(per_site, "site_id", "left")
+    rows = join_catalog(cycles, per_site, "site_id", "left")
     items = [
         F.struct(
             F.col(f"_code_{c}").alias("codigo_sensor"),

@@ -81,7 +81,8 @@ def stratified_split(
     upto = Window.partitionBy("_g").orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     per_prefix = per_prefix.withColumn("_before", F.coalesce(F.sum("_n").over(upto), F.lit(0)))
     per_prefix = per_prefix.withColumn("_take", F.greatest(F.lit(0), F.least(F.col("_n"), quota_col - F.col("_before"))))
-    rows = rows.join(per_prefix.select("_g", "_p", "_n", "_take"), ["_g", "_p"], "inner")
+    # At most (classes x 2^16) rows, so the prefix table is broadcast.
+    rows = rows.join(F.broadcast(per_prefix.select("_g", "_p", "_n", "_take")), ["_g", "_p"], "inner")
     rank = F.row_number().over(Window.partitionBy("_g", "_p").orderBy("_h", *keys))
     part = F.when(F.col("_take") >= F.col("_n"), "test").when(F.col("_take") <= 0, "train").when(rank <= F.col("_take"), "test").otherwise("train")
     return rows.withColumn("part", part).drop("_h", "_p", "_g", "_n", "_take")

@@ -2,10 +2,9 @@
 
 ``clean_readings`` is the common first step: it attaches each reading's
 sensor code, site and channel through the (small) sensor catalogue and turns
-NaN values into null. The catalogue joins are plain equi-joins; Catalyst
-broadcasts the catalogue when its estimated size is under
-``spark.sql.autoBroadcastJoinThreshold`` and falls back to a shuffle join
-otherwise, and AQE re-plans with the real sizes at run time.
+NaN values into null. The catalogue join broadcasts the catalogue only when
+its row count is under a bound (``canopy.operators.joins``) and is a shuffle
+join otherwise.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 
 from canopy.functions.channels import FALLBACK_MINUTES, FEATURES
 from canopy.functions.cleaning import as_instant, nan_to_null, strip_ws
+from canopy.operators.joins import join_catalog
+from canopy.session import checkpoint_root
 
 
 def sensor_catalog(sensors: DataFrame, sensor_types: DataFrame | None = None) -> DataFrame:
@@ -40,8 +41,7 @@ def enrich_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """
     cat = sensor_catalog(sensors)
     return (
-        readings.select("id", "sensor_id", "value", "ts")
-        .join(cat.select("sensor_id", "sensor_code"), "sensor_id", "left")
+        join_catalog(readings.select("id", "sensor_id", "value", "ts"), cat.select("sensor_id", "sensor_code"), "sensor_id", "left")
         .select(
             "id",
             "sensor_id",
@@ -63,9 +63,7 @@ def clean_readings(readings: DataFrame, sensors: DataFrame, sensor_types: DataFr
     """
     cat = sensor_catalog(sensors, sensor_types)
     return (
-        readings.select("id", "sensor_id", "value", "ts")
-        .where(F.col("ts").isNotNull())
-        .join(cat, "sensor_id", "left")
+        join_catalog(readings.select("id", "sensor_id", "value", "ts").where(F.col("ts").isNotNull()), cat, "sensor_id", "left")
         .select(
             "id",
             "sensor_id",
@@ -117,7 +115,8 @@ def fallback_window(
 
     One scan of the widest window finds each key's newest row; a key's
     window is the first candidate that reaches back to it. The per-key
-    choice is one row per key, joined back on the key. Rows without a key
+    choice is one row per key, checkpointed and joined back on the key
+    (broadcast when its row count is small). Rows without a key
     are left out; keys with no row in the widest window give no rows.
     Adds ``window_minutes``.
     """
@@ -134,8 +133,9 @@ def fallback_window(
     for m in reversed(candidates):
         reach = F.col("_newest") >= hi - F.make_dt_interval(mins=F.lit(int(m)))
         choice = F.when(reach, F.lit(m)) if choice is None else F.when(reach, F.lit(m)).otherwise(choice)
-    tiers_df = newest.select(*keys, choice.cast("int").alias("window_minutes"))
-    return (
-        scoped.join(tiers_df, keys, "inner")
-        .where(F.col("ts") >= hi - F.make_dt_interval(mins=F.col("window_minutes")))
+    # One row per key: materialised once, then broadcast when proven small.
+    checkpoint_root(df.sparkSession)
+    tiers_df = newest.select(*keys, choice.cast("int").alias("window_minutes")).checkpoint()
+    return join_catalog(scoped, tiers_df, keys, "inner").where(
+        F.col("ts") >= hi - F.make_dt_interval(mins=F.col("window_minutes"))
     )

@@ -120,7 +120,10 @@ def forward_fill(
         carry_cols.append(F.last(glob, True).over(before).alias(f"_carry_{c}"))
     summary = summary.select(*part, "_base", *carry_cols)
 
-    joined = rows.join(summary, part, "inner")
+    # The rows are already hash-partitioned and sorted by (keys, chunk), so a
+    # merge join moves only the small summary; it also keeps the planner from
+    # broadcasting the rows side when that side happens to finish first.
+    joined = rows.join(summary.hint("merge"), part, "inner")
     idx = F.col("_base") + F.col("_rn")
     out = []
     for c in channels:

@@ -55,6 +55,31 @@ SCHEMAS: dict[str, T.StructType] = {
         ("registration_id", _L), ("sensor_id", _L), ("site_id", _L), ("type_code", _S),
         ("sensor_code", _S), ("gpio_pin", _I), ("location", _S), ("sent_at", _TS),
     ),
+    # Declared by the schema but filled by no job; kept so stored copies read with their types.
+    "alerts": _schema(
+        ("id", _L), ("reading_id", _L), ("alert_type", _S), ("severity", _S), ("value_read", T.DecimalType(10, 4)),
+        ("expected_min", T.DecimalType(10, 4)), ("expected_max", T.DecimalType(10, 4)), ("message", _S),
+        ("alert_ts", _TS), ("resolved_ts", _TS), ("resolved", _S), ("action_taken", _S), ("responsible_user", _S),
+    ),
+    "control_actions": _schema(
+        ("id", _L), ("site_id", _L), ("alert_id", _L), ("action_type", _S), ("command_sent", _S),
+        ("command_params", _S), ("executed_at", _TS), ("duration_s", _I), ("execution_status", _S), ("result", _S),
+    ),
+    "maintenance": _schema(
+        ("id", _L), ("sensor_id", _L), ("maintenance_type", _S), ("maintenance_date", _TS), ("start_time", _S),
+        ("end_time", _S), ("description", _S), ("parts_replaced", _S), ("cost", T.DecimalType(10, 2)),
+        ("technician", _S), ("status", _S), ("notes", _S),
+    ),
+    "crop_ranges": _schema(
+        ("id", _L), ("crop", _S), ("sensor_type_id", _L), ("ideal_min", T.DecimalType(10, 2)),
+        ("ideal_max", T.DecimalType(10, 2)), ("critical_min", T.DecimalType(10, 2)),
+        ("critical_max", T.DecimalType(10, 2)), ("period", _S), ("season", _S),
+    ),
+    "predictions": _schema(
+        ("id", _L), ("site_id", _L), ("prediction_type", _S), ("predicted_at", _TS), ("horizon_hours", _I),
+        ("predicted_value", _S), ("confidence", T.DecimalType(5, 2)), ("features_used", _S),
+        ("model_version", _S), ("model_accuracy", T.DecimalType(5, 2)),
+    ),
 }
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from canopy.functions.channels import DEFAULT_BUCKET, FEATURES
 from canopy.functions.cleaning import floor_time, interval_micros, nan_to_null
 from canopy.functions.ordering import latest_key
+from canopy.operators.joins import join_catalog
 from canopy.operators.readings import sensor_catalog
 from canopy.sources.tables import read_table
 from canopy.streaming.common import epoch_writer, latest_per_key, read_epochs, run_until_done, stream_folders, table_stream
@@ -29,7 +30,7 @@ KEYS = ["site_id", "channel", "bucket"]
 def channel_rows(stream: DataFrame, catalog: DataFrame, channels: list[str] = FEATURES) -> DataFrame:
     """Readings of the listed channels with a non-null value, joined to the static catalogue."""
     rows = stream.select("id", "sensor_id", nan_to_null("value").alias("value"), "ts").where(F.col("value").isNotNull())
-    return rows.join(catalog.select("sensor_id", "site_id", "channel"), "sensor_id", "inner").where(F.col("channel").isin(channels))
+    return join_catalog(rows, catalog.select("sensor_id", "site_id", "channel"), "sensor_id", "inner").where(F.col("channel").isin(channels))
 
 
 def bucket_updates(rows: DataFrame, bucket=DEFAULT_BUCKET, lateness: str = DEFAULT_LATENESS) -> DataFrame:
