@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.cleaning import strip_ws
 from canopy.functions.ordering import latest_key
+from canopy.session import materialize
 
 
 def fold_site_updates(updates: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def _components(regs: DataFrame, max_rounds: int = 64) -> DataFrame:
             .join(by_code, "code_key", "left")
             .select("registration_id", "sensor_id", "code_key", F.least("comp", "_ci", "_cc").alias("comp"))
         )
-        nxt = nxt.checkpoint(eager=True)
+        nxt = materialize(nxt, "registration-groups")
         changed = nxt.join(lab.select("registration_id", F.col("comp").alias("_old")), "registration_id").where(
             F.col("comp") != F.col("_old")
         )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from canopy.operators.prefix import running_totals
-from canopy.session import checkpoint_root
+from canopy.session import materialize
 
 _CLASSES = [0, 1]
 
@@ -142,14 +142,16 @@ def score_points(scored: DataFrame, score: str = "score", label: str = "label")
 
     Columns: score, pos, neg (rows at this score), cum_pos, cum_neg (rows at
     or above it), cum_rows (the 1-based rank of the score). The per-score
-    table is checkpointed, so the scored rows are computed once for the
+    table is written once, so the scored rows are computed once for the
     totals, the range boundaries and the running sums.
     """
-    checkpoint_root(scored.sparkSession)
-    per = scored.groupBy(F.col(score).alias("score")).agg(
-        F.sum((F.col(label) == 1).cast("long")).alias("pos"),
-        F.sum((F.col(label) == 0).cast("long")).alias("neg"),
-    ).checkpoint()
+    per = materialize(
+        scored.groupBy(F.col(score).alias("score")).agg(
+            F.sum((F.col(label) == 1).cast("long")).alias("pos"),
+            F.sum((F.col(label) == 0).cast("long")).alias("neg"),
+        ),
+        "score-points",
+    )
     tot = per.agg(F.sum("pos"), F.sum("neg")).first()
     return running_totals(per, "score", ["pos", "neg"], descending=True), int(tot[0] or 0), int(tot[1] or 0)
 

@@ -27,6 +27,8 @@ FEATURES_PER_SPLIT = "2"
 SEED = 42
 # Candidate thresholds per feature; many, so splits land close to the label threshold.
 MAX_BINS = 256
+# Memory for node statistics per pass: more nodes split per pass over the data.
+MAX_MEMORY_MB = 1024
 
 _INFO = "canopy_model_info"
 
@@ -50,6 +52,8 @@ def build_pipeline(
         impurity="gini",
         bootstrap=True,
         maxBins=max_bins,
+        maxMemoryInMB=MAX_MEMORY_MB,
+        cacheNodeIds=True,
         seed=seed,
     )
     return Pipeline(stages=[assembler, forest])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from canopy.functions.channels import FALLBACK_MINUTES, FEATURES
 from canopy.functions.cleaning import as_instant, nan_to_null, strip_ws
 from canopy.operators.joins import join_catalog
-from canopy.session import checkpoint_root
+from canopy.session import materialize
 
 
 def sensor_catalog(sensors: DataFrame, sensor_types: DataFrame | None = None) -> DataFrame:
@@ -115,7 +115,7 @@ def fallback_window(
 
     One scan of the widest window finds each key's newest row; a key's
     window is the first candidate that reaches back to it. The per-key
-    choice is one row per key, checkpointed and joined back on the key
+    choice is one row per key, written once and joined back on the key
     (broadcast when its row count is small). Rows without a key
     are left out; keys with no row in the widest window give no rows.
     Adds ``window_minutes``.
@@ -134,8 +134,7 @@ def fallback_window(
         reach = F.col("_newest") >= hi - F.make_dt_interval(mins=F.lit(int(m)))
         choice = F.when(reach, F.lit(m)) if choice is None else F.when(reach, F.lit(m)).otherwise(choice)
     # One row per key: materialised once, then broadcast when proven small.
-    checkpoint_root(df.sparkSession)
-    tiers_df = newest.select(*keys, choice.cast("int").alias("window_minutes")).checkpoint()
+    tiers_df = materialize(newest.select(*keys, choice.cast("int").alias("window_minutes")), "window-tiers")
     return join_catalog(scoped, tiers_df, keys, "inner").where(
         F.col("ts") >= hi - F.make_dt_interval(mins=F.col("window_minutes"))
     )

@@ -34,15 +34,30 @@ from canopy.operators.monitor import label_rule
 from canopy.operators.readings import trailing_window, window_minutes
 from canopy.operators.timeseries import align
 from canopy.plans.common import DEFAULT_AS_OF, cleaned
+from canopy.session import materialize as materialize_table
 from canopy.session import scratch_path
 
 
 def training_frame(
-    spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, minutes: int = 1440, threshold: float = LABEL_THRESHOLD
+    spark: SparkSession,
+    root: str,
+    as_of: str = DEFAULT_AS_OF,
+    minutes: int = 1440,
+    threshold: float = LABEL_THRESHOLD,
+    materialize: bool = False,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Window rows, aligned rows and the labelled dataset of one training run."""
+    """Window rows, aligned rows and the labelled dataset of one training run.
+
+    With ``materialize``, the window rows and the aligned rows are
+    written once to the shared folder as they are built, so counting them and building the
+    dataset and the split reuse them instead of recomputing the alignment.
+    """
     raw = trailing_window(cleaned(spark, root), as_of, window_minutes(minutes, 1440))
+    if materialize:
+        raw = materialize_table(raw, "training-window")
     aligned = align(raw.where(F.col("channel").isin(FEATURES)), FEATURES)
+    if materialize:
+        aligned = materialize_table(aligned, "training-aligned")
     dataset = complete_rows(aligned, FEATURES).select(
         "site_id", "bucket", *FEATURES, label_rule("soil_moisture", threshold).alias("label")
     )
@@ -85,7 +100,7 @@ def training_run(
     if key in _RUNS:
         return _RUNS[key]
     started = time.time()
-    raw, aligned, dataset = training_frame(spark, root, as_of, minutes, threshold)
+    raw, aligned, dataset = training_frame(spark, root, as_of, minutes, threshold, materialize=True)
     counts = {
         "raw": raw.count(),
         "aligned": aligned.count(),

@@ -47,3 +47,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, label: str):
+    """Write ``df`` once to a new folder in the shared checkpoint area and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the rows once:
+    a reliable checkpoint of rows that are not cached computes them twice.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
