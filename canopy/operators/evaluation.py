@@ -61,12 +61,14 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``part`` ('train' or 'test') with exact per-class test counts.
 
-    Rows are ranked by a seeded hash of their key, so the split depends only
+    The input is written once, since it is read twice (class counts, then
+    the assignment). Rows are ranked by a seeded hash of their key, so the split depends only
     on the seed and the rows, never on partitioning. Exact quotas without a
     per-class window: rows are counted per (class, hash prefix), whole
     prefixes below a class's quota go to test, and only rows in the one
     boundary prefix per class are ranked individually.
     """
+    dataset = materialize(dataset, "split-input")
     counts = class_counts(dataset, label)
     quotas, t = split_quotas(counts, test_size)
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])

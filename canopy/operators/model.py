@@ -65,6 +65,17 @@ def train_classifier(train: DataFrame, features: list[str] = FEATURES, **params)
     return build_pipeline(features, **params).fit(data)
 
 
+def conform_features(df: DataFrame, features: list[str] = FEATURES, keep: list[str] | None = None) -> DataFrame:
+    """The feature columns in model order: absent ones null, extras dropped.
+
+    ``keep`` lists columns to carry in front of the features (keys, labels).
+    """
+    present = set(df.columns)
+    cols = [F.col(c) for c in (keep or [])]
+    cols += [(F.col(c).cast("double") if c in present else F.lit(None).cast("double")).alias(c) for c in features]
+    return df.select(*cols)
+
+
 def model_features(model: PipelineModel) -> list[str]:
     """The feature names in trained order; an empty list is an error."""
     cols = list(model.stages[0].getInputCols())
@@ -81,7 +92,11 @@ def score(model: PipelineModel, rows: DataFrame, threshold: float = LABEL_THRESH
     """
     feats = model_features(model)
     scored = model.transform(rows)
-    p1 = vector_to_array(F.col("probability"))[1]
+    if "probability" in scored.columns:
+        p1 = vector_to_array(F.col("probability"))[1]
+    else:
+        # A classifier without probabilities: the logistic of its class-1 margin.
+        p1 = F.lit(1.0) / (F.lit(1.0) + F.exp(-vector_to_array(F.col("rawPrediction"))[1]))
     out = scored.withColumn("probability", p1.cast("double"))
     out = out.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
     out = out.withColumn("confidence", F.greatest(F.col("probability"), 1 - F.col("probability")))

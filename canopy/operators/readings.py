@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.channels import FALLBACK_MINUTES, FEATURES
-from canopy.functions.cleaning import as_instant, nan_to_null, strip_ws
+from canopy.functions.cleaning import as_instant, comma_decimal_number, nan_to_null, parse_instant, strip_ws
 from canopy.operators.joins import join_catalog
 from canopy.session import materialize
 
@@ -79,6 +79,26 @@ def clean_readings(readings: DataFrame, sensors: DataFrame, sensor_types: DataFr
     )
 
 
+def coerce_readings(df: DataFrame) -> DataFrame:
+    """Clean readings whose columns may arrive as text (CSV exports, text-typed sources).
+
+    value: stripped, a decimal comma read as a point, parsed, else null; NaN
+    becomes null. sensor_code: stripped. ts: parsed as an instant; rows whose
+    ts does not parse are dropped. Null values are kept.
+    """
+    types = dict(df.dtypes)
+    out = df
+    if "value" in types:
+        v = comma_decimal_number("value") if types["value"] == "string" else F.col("value").cast("double")
+        out = out.withColumn("value", nan_to_null(v))
+    if "sensor_code" in types:
+        out = out.withColumn("sensor_code", strip_ws("sensor_code"))
+    if "ts" in types:
+        t = parse_instant("ts") if types["ts"] == "string" else F.col("ts").cast("timestamp")
+        out = out.withColumn("ts", t).where(F.col("ts").isNotNull())
+    return out
+
+
 def select_channels(cleaned: DataFrame, channels: list[str] = FEATURES) -> DataFrame:
     """Readings of the given channels (default: the six modelled ones); null values kept."""
     return cleaned.where(F.col("channel").isin(channels)).select("id", "site_id", "sensor_id", "channel", "value", "ts")

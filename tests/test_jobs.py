@@ -223,3 +223,46 @@ def test_model_round_trip(spark):
     assert ranked["soil_moisture"] == 1
     with pytest.raises(FileNotFoundError):
         load_model(os.path.join(path, "missing"))
+
+
+def test_coerce_text_readings(spark):
+    from canopy.operators.readings import coerce_readings
+
+    df = spark.createDataFrame(
+        [(" 12,5 ", " AB ", "2025-06-01T00:00:00Z"), ("1e3", "C", "2025-06-01T00:00:00-03:00"), ("1.234,5", "D", "2025-06-01 00:00:00"),
+         ("1d", "E", "2025-06-01T00:00:00Z"), ("NaN", "F", "2025-06-01T00:00:00Z"), ("7", "G", "not a time")],
+        "value string, sensor_code string, ts string",
+    )
+    got = {r["sensor_code"]: (r["value"], r["ts"]) for r in coerce_readings(df).collect()}
+    assert got["AB"] == (12.5, dt.datetime(2025, 6, 1))
+    assert got["C"] == (1000.0, dt.datetime(2025, 6, 1, 3))
+    assert got["D"][0] is None and got["E"][0] is None and got["F"][0] is None
+    assert "G" not in got
+
+
+def test_conform_features(spark):
+    from canopy.operators.model import conform_features
+
+    df = spark.createDataFrame([(1, 2.0, 3.0, 9.0)], "site_id long, light double, co2 double, extra double")
+    out = conform_features(df, keep=["site_id"])
+    assert out.columns == ["site_id", *FEATURES]
+    r = out.first()
+    assert r["co2"] == 3.0 and r["light"] == 2.0 and r["soil_temp"] is None
+
+
+def test_feature_csv(spark, tmp_path):
+    path = tmp_path / "sample.csv"
+    path.write_text("umid,soil_moisture,co2,light,air_temp,air_humidity,soil_temp\nx,18,450,300,28,60,25\n")
+    r = __import__("canopy.sources.payloads", fromlist=["read_feature_csv"]).read_feature_csv(spark, str(path)).first()
+    assert r["idx"] == 0 and r["soil_moisture"] == 18.0 and r["soil_temp"] == 25.0
+
+
+def test_jdbc_columns_are_renamed_and_cast(spark):
+    from canopy.sources.jdbc import conform_columns
+
+    raw = spark.createDataFrame(
+        [(1, 10, 4, " MS-1", 12, "bed 1", "2024-01-01 00:00:00")],
+        "id long, estufa_id long, tipo_sensor_id long, codigo_sesnor string, pino_gpio int, localizacao_sensor string, data_instalacao string",
+    )
+    r = conform_columns(raw, "sensors").first()
+    assert r["site_id"] == 10 and r["sensor_code"] == " MS-1" and r["installed_at"] == dt.datetime(2024, 1, 1) and r["status"] is None
