@@ -18,7 +18,7 @@ from canopy.operators.monitor import kpis, missing_features, threshold_alert
 from canopy.operators.readings import fallback_window
 from canopy.operators.timeseries import align
 from canopy.plans.common import DEFAULT_AS_OF, cleaned
-from canopy.session import materialize, scratch_path
+from canopy.session import scratch_path
 
 _KEYS = ["site_id", "window_minutes"]
 
@@ -26,12 +26,11 @@ _KEYS = ["site_id", "window_minutes"]
 def monitor_window(readings: DataFrame, as_of=DEFAULT_AS_OF, minutes: int = 60) -> DataFrame:
     """Per site, the readings of its fallback window, with ``window_minutes``.
 
-    The rows are written once to the shared folder: they feed the alignment, the channel list and
-    the freshness figures, and they are bounded by the window length, so
-    writing them once is cheaper than scanning and joining them again for
-    each consumer.
+    The window is a pushed-down range on the stored time, and its consumers
+    (alignment and the channel list) read the same scan and join, which
+    adaptive execution shares between them.
     """
-    return materialize(fallback_window(readings, as_of, minutes), "monitor-window")
+    return fallback_window(readings, as_of, minutes)
 
 
 def monitor_aligned(window: DataFrame) -> DataFrame:
