@@ -18,7 +18,7 @@ from canopy.operators.monitor import kpis, missing_features, threshold_alert
 from canopy.operators.readings import fallback_window
 from canopy.operators.timeseries import align
 from canopy.plans.common import DEFAULT_AS_OF, cleaned
-from canopy.session import scratch_path
+from canopy.session import materialize, scratch_path
 
 _KEYS = ["site_id", "window_minutes"]
 
@@ -76,6 +76,10 @@ def site_report(
     """
     window = monitor_window(readings, as_of, minutes)
     aligned = monitor_aligned(window)
+    if out:
+        # Several tables read the aligned window; it holds at most a day of
+        # buckets per site, so it is written once instead of recomputed.
+        aligned = materialize(aligned, "monitor-aligned")
     last = predict_rows(model, last_rows(aligned), threshold)
     kpi = channel_kpis_of(window, aligned).where(F.col("channel") == "soil_moisture").select(
         "site_id", F.col("mean").alias("soil_moisture_mean")
