@@ -379,3 +379,15 @@ def test_snapshot_takes_latest_even_if_null(spark):
     rows = [(1, 1, "co2", 400.0, ts(0)), (2, 1, "co2", None, ts(10)), (3, 1, "light", 5.0, ts(3))]
     r = L.snapshot(readings_df(spark, rows)).first()
     assert r["co2"] is None and r["light"] == 5.0 and r["soil_temp"] is None and r["latest_ts"] == ts(10)
+
+
+def test_alignment_does_not_depend_on_partitioning(spark, small):
+    """The same readings, shuffled into different partitionings, align to the same rows."""
+    from canopy.plans.common import modelled
+
+    rows = modelled(spark, small)
+    cols = ["site_id", "bucket", *FEATURES]
+    one = sorted(tuple(r) for r in align(rows.coalesce(1)).select(*cols).collect())
+    many = sorted(tuple(r) for r in align(rows.repartition(7, F.rand(11))).select(*cols).collect())
+    reversed_order = sorted(tuple(r) for r in align(rows.orderBy(F.col("id").desc()).repartition(3)).select(*cols).collect())
+    assert one == many == reversed_order
