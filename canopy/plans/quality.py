@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.functions.channels import FEATURES
@@ -72,3 +72,44 @@ def site_daily_summary(spark: SparkSession, root: str) -> DataFrame:
         F.max("value").alias("max"),
         F.avg("value").alias("mean"),
     )
+
+
+# A sensor silent for longer than this between two readings counts as an outage.
+SILENCE_MINUTES = 30
+# Span of the time chunks that split each sensor's readings across tasks.
+SILENCE_CHUNK_US = 3_600_000_000
+
+
+def silences(readings: DataFrame, min_gap_minutes: int = SILENCE_MINUTES, chunk_us: int = SILENCE_CHUNK_US) -> DataFrame:
+    """Gaps between consecutive readings of a sensor longer than ``min_gap_minutes``.
+
+    Consecutive means in ``ts`` order. A window over a whole sensor would put a
+    busy sensor in one task, so readings are cut into time chunks: gaps inside
+    a chunk come from a window per (sensor, chunk), and gaps across chunk
+    edges from a per-chunk summary (first and last time), ordered per sensor.
+    """
+    t = F.unix_micros("ts")
+    rows = readings.where(F.col("ts").isNotNull()).select("sensor_id", "ts", (t - F.pmod(t, F.lit(chunk_us))).alias("_chunk"))
+    inside = (
+        rows.withColumn("_prev", F.lag("ts").over(Window.partitionBy("sensor_id", "_chunk").orderBy("ts")))
+        .where(F.col("_prev").isNotNull())
+        .select("sensor_id", F.col("_prev").alias("gap_start"), F.col("ts").alias("gap_end"))
+    )
+    chunks = rows.groupBy("sensor_id", "_chunk").agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"))
+    edges = (
+        chunks.withColumn("_prev", F.lag("_last").over(Window.partitionBy("sensor_id").orderBy("_chunk")))
+        .where(F.col("_prev").isNotNull())
+        .select("sensor_id", F.col("_prev").alias("gap_start"), F.col("_first").alias("gap_end"))
+    )
+    gap = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / F.lit(1_000_000.0)
+    return (
+        inside.unionByName(edges)
+        .withColumn("gap_seconds", gap.cast("double"))
+        .where(F.col("gap_seconds") > F.lit(min_gap_minutes * 60.0))
+    )
+
+
+def sensor_silence(spark: SparkSession, root: str, min_gap_minutes: int = SILENCE_MINUTES) -> DataFrame:
+    """Per sensor, every silence longer than ``min_gap_minutes`` between consecutive readings."""
+    prepare(spark)
+    return silences(read_table(spark, root, "readings"), min_gap_minutes).select("sensor_id", "gap_start", "gap_end", "gap_seconds")
