@@ -266,3 +266,26 @@ def test_jdbc_columns_are_renamed_and_cast(spark):
     )
     r = conform_columns(raw, "sensors").first()
     assert r["site_id"] == 10 and r["sensor_code"] == " MS-1" and r["installed_at"] == dt.datetime(2024, 1, 1) and r["status"] is None
+
+
+def test_silences_cross_chunk_edges(spark):
+    from canopy.plans.quality import silences
+
+    h = dt.timedelta(hours=1)
+    base = dt.datetime(2025, 6, 1, 0, 50)
+    rows = [
+        (1, base), (1, base), (1, base + dt.timedelta(minutes=5)),  # a repeat and a short gap
+        (1, base + 3 * h), (1, base + 3 * h),  # a gap over two empty hours, with a tie at its end
+        (1, base + 3 * h + dt.timedelta(minutes=45)),  # a 45-minute gap across an hour edge
+        (2, base), (2, base + dt.timedelta(minutes=31)),  # sensor 2: just over the limit, across an hour edge
+        (3, base),  # a single reading has no gap
+        (999, base), (999, base + dt.timedelta(minutes=29)),  # an unregistered sensor, under the limit
+    ]
+    df = spark.createDataFrame([(i, s, t) for i, (s, t) in enumerate(rows)], "id long, sensor_id long, ts timestamp")
+    got = sorted((r["sensor_id"], r["gap_start"], r["gap_end"], r["gap_seconds"]) for r in silences(df, 30, 3_600_000_000).collect())
+    want = [
+        (1, base + dt.timedelta(minutes=5), base + 3 * h, 3 * 3600.0 - 300),
+        (1, base + 3 * h, base + 3 * h + dt.timedelta(minutes=45), 2700.0),
+        (2, base, base + dt.timedelta(minutes=31), 1860.0),
+    ]
+    assert got == want
