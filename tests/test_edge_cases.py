@@ -391,3 +391,12 @@ def test_alignment_does_not_depend_on_partitioning(spark, small):
     many = sorted(tuple(r) for r in align(rows.repartition(7, F.rand(11))).select(*cols).collect())
     reversed_order = sorted(tuple(r) for r in align(rows.orderBy(F.col("id").desc()).repartition(3)).select(*cols).collect())
     assert one == many == reversed_order
+
+
+def test_display_formats(spark):
+    from canopy.functions.formats import alert_text, iso_instant, kpi_text
+
+    df = spark.createDataFrame([(T0, 29.456), (T0, None)], "ts timestamp, v double")
+    got = [(r[0], r[1], r[2]) for r in df.select(iso_instant("ts"), kpi_text("v"), alert_text("v", 30)).collect()]
+    assert got[0] == ("2025-06-01T00:00:00.000000Z", "29.46", "low soil moisture: 29.5% (below 30.0%)")
+    assert got[1][1] is None and got[1][2] is None
