@@ -289,3 +289,26 @@ def test_silences_cross_chunk_edges(spark):
         (2, base, base + dt.timedelta(minutes=31), 1860.0),
     ]
     assert got == want
+
+
+def test_score_uses_logistic_margin_without_probabilities(spark):
+    import math
+    import random
+
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LinearSVC
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    rnd = random.Random(9)
+    rows = [(i, *[rnd.uniform(0, 1) for _ in range(5)], m, int(m < 30)) for i, m in ((i, rnd.uniform(5, 60)) for i in range(200))]
+    df = spark.createDataFrame(rows, "id long, soil_temp double, co2 double, air_temp double, air_humidity double, light double, soil_moisture double, label int")
+    model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features_vec"), LinearSVC(featuresCol="features_vec", labelCol="label", maxIter=20)]).fit(
+        df.withColumn("label", F.col("label").cast("double"))
+    )
+    scored = score(model, df)
+    raw = {r["id"]: r["m"] for r in model.transform(df).select("id", vector_to_array("rawPrediction")[1].alias("m")).collect()}
+    for r in scored.select("id", "probability", "prediction", "confidence").collect():
+        p = 1 / (1 + math.exp(-raw[r["id"]]))
+        assert r["probability"] == pytest.approx(p)
+        assert r["prediction"] == int(p > 0.5) and r["confidence"] == pytest.approx(max(p, 1 - p))
