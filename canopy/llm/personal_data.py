@@ -77,7 +77,6 @@ def contexts(text: str) -> list[tuple[str, list[str]]]:
     return out
 
 
-@F.pandas_udf("array<struct<entity:string,terms:array<string>>>")
 def _contexts(texts: pd.Series) -> pd.Series:
     return pd.Series([[{"entity": e, "terms": t} for e, t in contexts(text)] if text else [] for text in texts])
 
@@ -103,8 +102,8 @@ def _blocks(terms: DataFrame) -> Iterator[frozenset[str]]:
 
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """The distinct words (``term``) that disclose an identifier, by their co-occurrence over all of ``docs``."""
-    context = sorted_context = docs.where("text IS NOT NULL").select(F.explode(_contexts(F.col("text").cast("string"))).alias("c")).select("c.entity", "c.terms")
-    context = materialize(sorted_context.distinct(), "identifier-contexts")
+    near = docs.where("text IS NOT NULL").select(F.explode(F.pandas_udf(_contexts, "array<struct<entity:string,terms:array<string>>>")(F.col("text").cast("string"))).alias("c")).select("c.entity", "c.terms")
+    context = materialize(near.distinct(), "identifier-contexts")
     entities = context.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= LEAST_CONTEXTS)
     pairs = context.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= LEAST_CONTEXTS)
     pairs = materialize(pairs.join(entities, "entity"), "disclosure-pairs")
@@ -140,17 +139,15 @@ def _spans(shared):
 def find_personal_data(docs: DataFrame, column: str = "personal") -> DataFrame:
     """Add ``column``: all spans of the text as (start, kind, end), in characters, in order. A null text has none."""
     terms = materialize(disclosing_terms(docs), "disclosing-terms")
-    found, spark = docs, docs.sparkSession
-    blocks = [*_blocks(terms)] if terms.count() <= BLOCK_TERMS else _blocks(terms)
-    first = True
-    for block in [*blocks] or [frozenset()]:
-        spans = _spans(spark.sparkContext.broadcast(block))(F.col("text").cast("string"))
-        found = found.withColumn(column, spans if first else F.array_sort(F.array_union(F.col(column), spans)))
-        first = False
+    context, text = docs.sparkSession.sparkContext, F.col("text").cast("string")
+    found = docs.withColumn(column, _spans(context.broadcast(frozenset()))(text))
+    for number, block in enumerate(_blocks(terms)):
+        found = found if number == 0 else materialize(found, "personal-data-pass")
+        more = _spans(context.broadcast(block))(text)
+        found = docs.withColumn(column, more) if number == 0 else found.withColumn(column, F.array_sort(F.array_union(column, more)))
     return found
 
 
-@F.pandas_udf("string")
 def _sanitised(texts: pd.Series, spans: pd.Series) -> pd.Series:
     out = []
     for text, found in zip(texts, spans):
@@ -171,7 +168,7 @@ def _sanitised(texts: pd.Series, spans: pd.Series) -> pd.Series:
 def sanitise(docs: DataFrame) -> DataFrame:
     """The same rows with identifiers replaced by their kind, and disclosing terms generalised or removed."""
     found = find_personal_data(docs, "_personal")
-    return found.withColumn("text", _sanitised(F.col("text").cast("string"), F.col("_personal"))).select(*docs.columns)
+    return found.withColumn("text", F.pandas_udf(_sanitised, "string")(F.col("text").cast("string"), F.col("_personal"))).select(*docs.columns)
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
