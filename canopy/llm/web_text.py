@@ -206,7 +206,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
             merged = align(merged, other)
         return pd.DataFrame({"host": [frame["host"].iloc[0]], "wrapper": [json.dumps(merged)]})
 
-    parts = pages.select(host(F.col("url")), F.col("html").cast("string")).mapInArrow(within, "host string, wrapper string")
+    parts = pages.select(host(F.col("url")).alias("host"), F.col("html").cast("string").alias("html")).mapInArrow(within, "host string, wrapper string")
     return parts.groupBy("host").applyInPandas(across, "host string, wrapper string")
 
 
