@@ -35,6 +35,10 @@ from canopy.llm.components import components
 from canopy.session import materialize
 
 
+#: Pivots whose distances are kept for each set. Any number gives the same result.
+PIVOTS = 4
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Shingle length in words, and the least Jaccard coefficient in per cent."""
@@ -123,7 +127,7 @@ def _links(sets: DataFrame, how: Similarity) -> DataFrame:
     shared = materialize(each.join(common, "s").select("id", "n", "place", "s"), "shared-shingles")
     bounds = shared.groupBy("id", "n").agg(F.count("*").alias("c")).select("id", "n", (F.col("n") - F.col("c")).cast("int").alias("alone"))
     bounds = materialize(bounds.where(F.col("alone") <= how.missing(F.col("n"))), "set-bounds")
-    first = materialize(shared.where(F.col("place") <= how.missing(F.col("n"))).select("id", "s").join(bounds, "id"), "first-shingles")
+    first = materialize(shared.where(F.col("place") <= how.missing(F.col("n"))).select("id", "s", "place").join(bounds, "id"), "first-shingles")
 
     pivots = first.groupBy("s").agg(F.min(F.struct("alone", "id")).alias("pivot"))
     near = first.select("id", "s").join(pivots, "s").select(F.col("id").alias("a"), F.col("pivot.id").alias("b"), F.col("pivot.alone").alias("alone")).distinct()
@@ -131,27 +135,31 @@ def _links(sets: DataFrame, how: Similarity) -> DataFrame:
     links = tried.where("similar").select("a", "b")
 
     groups = components(links).select(F.col("node").alias("id"), "root")
-    pivot = tried.groupBy(F.col("a").alias("id")).agg(F.min(F.struct("alone", "b", "distance")).alias("p")).select("id", F.col("p.b").alias("pivot"), F.col("p.distance").alias("away"))
-    own = near.where("a = b").select(F.col("a").alias("id"), F.lit(True).alias("leads"))
-    known = bounds.select("id").join(groups, "id", "left").join(pivot, "id", "left").join(own.distinct(), "id", "left")
-    # A set that no other pivot precedes is its own pivot.
-    known = known.select("id", F.coalesce("root", "id").alias("root"), F.coalesce("pivot", "id").alias("pivot"), F.coalesce("away", F.lit(0)).alias("away"))
+    reached = tried.select("a", "alone", "b", "distance").unionByName(near.where("a = b").select("a", "alone", "b", F.lit(0).alias("distance")))
+    pivot = reached.groupBy(F.col("a").alias("id")).agg(F.slice(F.sort_array(F.collect_set(F.struct("alone", "b", "distance"))), 1, PIVOTS).alias("pivots"))
+    known = bounds.select("id").join(groups, "id", "left").join(pivot, "id").select("id", F.coalesce("root", "id").alias("root"), "pivots")
     placed = first.join(materialize(known, "set-groups"), "id")
     mixed = placed.groupBy("s").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("s")
     placed = materialize(placed.join(mixed, "s"), "open-shingles")
 
     x, y = placed.alias("x"), placed.alias("y")
     at = lambda name: (F.col(f"x.{name}"), F.col(f"y.{name}"))
-    (n, m), (u, v), (d, e) = at("n"), at("alone"), at("away")
+    (n, m), (u, v), (i, j), (near_x, near_y) = at("n"), at("alone"), at("place"), at("pivots")
     most = how.difference(n + m)
-    through_pivot = d + e - 2 * F.greatest(F.lit(0), F.least(d - u, e - v))
+
+    def allowed(p: Column, q: Column) -> Column:
+        """Whether the distances to a pivot leave the two sets close enough, if both were compared with it."""
+        shared = F.greatest(F.lit(0), F.least(p["distance"] - u, q["distance"] - v))
+        return (p["b"] != q["b"]) | (p["distance"] + q["distance"] - 2 * shared <= most)
+
     possible = (
         (F.col("x.s") == F.col("y.s"))
         & (F.col("x.id") < F.col("y.id"))
         & (F.col("x.root") != F.col("y.root"))
         & (100 * F.least(n, m) >= how.percent * F.greatest(n, m))
         & (u + v <= most)
-        & ((F.col("x.pivot") != F.col("y.pivot")) | (through_pivot <= most))
+        & (i + j <= most)  # at the first shared shingle, all before it are differences
+        & F.forall(near_x, lambda p: F.forall(near_y, lambda q: allowed(p, q)))
     )
     rest = x.join(y, possible).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     return links.unionByName(_verified(rest, sets, how).where("similar").select("a", "b"))
