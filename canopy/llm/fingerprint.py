@@ -60,8 +60,8 @@ def splice(text: str, following: str) -> str:
     return text[: len(text) - half] + following[:half]
 
 
-_OUT = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-_FIELDS = {"doc_id": pa.int64(), "n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.string(), "edited_fingerprint": pa.string(), "near_edited": pa.float64(), "near_next": pa.float64()}
+_OUT = "doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
+_FIELDS = {"doc_id": pa.int64(), "n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.binary(), "edited_fingerprint": pa.binary(), "near_edited": pa.float64(), "near_next": pa.float64()}
 _EDGE = {"part": pa.int32(), "side": pa.int32(), "text": pa.string()}
 
 
@@ -69,7 +69,7 @@ def compare(doc_id: int | None, text: str, own: bytes, following: str, next_prin
     """One result row: a document against its spliced text and against the next document."""
     edited = splice(text, following)
     edited_print = fingerprint(edited)
-    return (doc_id, len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), own.hex(), edited_print.hex(), likeness(own, edited_print), likeness(own, next_print))
+    return (doc_id, len(text), hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), own, edited_print, likeness(own, edited_print), likeness(own, next_print))
 
 
 def _batch(rows: list[tuple], fields: dict) -> pa.RecordBatch:
@@ -123,4 +123,5 @@ def fingerprint_neighbours(docs: DataFrame) -> DataFrame:
     links = links.select("_part", F.coalesce("_to", "_first").alias("_to"))
     ends = edges.where("side = 1").join(links, F.col("part") == F.col("_part")).select("doc_id", "text", "_to")
     joined = ends.join(starts, ends["_to"] == starts["part"]).select("doc_id", "text", "_after")
-    return stored.where("side IS NULL").select(*_FIELDS).unionByName(joined.mapInArrow(finish, _OUT))
+    found = stored.where("side IS NULL").select(*_FIELDS).unionByName(joined.mapInArrow(finish, _OUT))
+    return found.withColumns({name: F.lower(F.hex(name)) for name in ("fingerprint", "edited_fingerprint")})
