@@ -69,7 +69,9 @@ def parse_instant(text: Column | str) -> Column:
     time zone must be UTC for offset-less text to mean UTC.
     """
     s = strip_ws(text)
-    return F.when(s.rlike(ISO_TS_PATTERN), F.try_to_timestamp(F.regexp_replace(s, "z$", "Z")))
+    # Spark reads an offset only after seconds.
+    full = F.regexp_replace(F.regexp_replace(s, "z$", "Z"), r"([T ][0-9]{2}:[0-9]{2})(Z|[+-][0-9:]+)$", "$1:00$2")
+    return F.when(s.rlike(ISO_TS_PATTERN), F.try_to_timestamp(full))
 
 
 def interval_micros(spec: str | int | float) -> int:

@@ -237,7 +237,8 @@ def feature_histograms(dataset: DataFrame, features: list[str], bins: int = 20)
     """Equal-width bins per feature from its min to max, empty bins included.
 
     A constant feature spans min - 0.5 to max + 0.5; the maximum falls in the
-    last bin. The per-feature ranges are one row per feature.
+    last bin. The ranges are one row per feature and are
+    broadcast, so the values are counted where they are.
     """
     long = dataset.unpivot([], features, "feature", "v").where(F.col("v").isNotNull())
     ranges = long.groupBy("feature").agg(F.min("v").alias("lo0"), F.max("v").alias("hi0"))
@@ -247,7 +248,7 @@ def feature_histograms(dataset: DataFrame, features: list[str], bins: int = 20)
         F.when(F.col("lo0") == F.col("hi0"), F.col("hi0") + 0.5).otherwise(F.col("hi0")).alias("hi0"),
     ).withColumn("width", (F.col("hi0") - F.col("lo0")) / F.lit(float(bins)))
     b = F.least(F.floor((F.col("v") - F.col("lo0")) / F.col("width")), F.lit(bins - 1)).cast("int")
-    counts = long.join(ranges, "feature", "inner").groupBy("feature", b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    counts = long.join(F.broadcast(ranges), "feature", "inner").groupBy("feature", b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = ranges.select("feature", "lo0", "width", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     out = grid.join(counts, ["feature", "bin"], "left")
     lo = F.col("lo0") + F.col("bin") * F.col("width")

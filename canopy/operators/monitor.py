@@ -18,7 +18,8 @@ def kpis(
 
     ``present`` lists the (keys, channel) pairs to report, i.e. the channels
     with readings in the window. The mean skips nulls and is null when the
-    latest value is null. Values are unrounded.
+    latest value is null, also where the window holds no value at all. Values
+    are unrounded.
     """
     long = aligned.unpivot([*keys, "bucket"], channels, "channel", "value")
     per = long.groupBy(*keys, "channel").agg(
@@ -26,7 +27,7 @@ def kpis(
         F.avg("value").alias("_mean"),
     )
     per = per.select(*keys, "channel", "latest", F.when(F.col("latest").isNotNull(), F.col("_mean")).alias("mean"))
-    return present.join(per, [*keys, "channel"], "inner")
+    return present.join(per, [*keys, "channel"], "left")
 
 
 def threshold_alert(value: str | F.Column = "soil_moisture", threshold: float = LABEL_THRESHOLD) -> F.Column:

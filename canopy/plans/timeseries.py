@@ -23,11 +23,11 @@ from canopy.sources.tables import read_table
 def write_readings_by_day(df: DataFrame, path: str) -> None:
     """Write cleaned readings as Parquet partitioned by UTC day.
 
-    Rows are clustered by day and sorted by (sensor_id, ts) inside each file,
+    Rows are clustered by day, a large day over several files, and sorted by (sensor_id, ts) inside each file,
     so day predicates prune folders and sensor/time predicates skip row groups.
     """
     (
-        df.repartition("day")
+        df.hint("rebalance", "day")
         .sortWithinPartitions("day", "sensor_id", "ts")
         .write.mode("overwrite")
         .partitionBy("day")
