@@ -11,8 +11,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Paths stored by ``materialize`` within the innermost open ``temporary_tables`` block.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
 
 
 def ensure_utc(spark: SparkSession) -> None:
@@ -49,12 +55,42 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df, label: str):
+def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a new folder in the shared checkpoint area and read it back.
 
     This cuts the lineage like ``checkpoint()``, but computes the rows once:
     a reliable checkpoint of rows that are not cached computes them twice.
+    Within a ``temporary_tables`` block the folder is removed at its end.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    mine = _temporary.get()
+    if mine is not None:
+        mine.append(path)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove every table that ``materialize`` stores within the block when the block ends.
+
+    Yields a function like ``materialize`` whose table outlives the block. A
+    result that is still lazy must be stored with it before the block ends.
+    """
+    outer, mine = _temporary.get(), []
+    token = _temporary.set(mine)
+
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        inner = _temporary.set(outer)
+        try:
+            return materialize(df, label)
+        finally:
+            _temporary.reset(inner)
+
+    try:
+        yield keep
+    finally:
+        _temporary.reset(token)
+        for path in mine:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
