@@ -8,7 +8,8 @@ after the other and their results intersected before any pair is verified:
 1. Equal sets are one class from the start, so copies cost nothing.
 2. A class stays only if enough of its first shingles occur in another class.
 3. Over the remaining classes, shingles of a single class are counted. They
-   cannot be shared, so they bound how similar a class can be to any other.
+   cannot be shared, so they bound how similar a class can be to any other,
+   and a class with too many of them is ruled out.
 4. Classes that share a first shingle are compared with the one of them with
    the fewest unshared shingles. This links nearly all similar classes
    without listing the pairs of a group of near copies.
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.llm.components import components
-from canopy.session import materialize
+from canopy.session import materialize, temporary_tables
 
 
 #: Pivots whose distances are kept for each set. Any number gives the same result.
@@ -98,13 +99,15 @@ def _sets(docs: DataFrame, how: Similarity, whole: bool) -> DataFrame:
 def _candidates(sets: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame:
     """Classes with as many of their first shingles among another class's first ones as any similar pair must have."""
     first = sets.where("n > 0").select(F.xxhash64("digest").alias("d"), F.explode("shingles").alias("s"))
-    common = materialize(first.groupBy("s").agg(F.min("d").alias("x"), F.max("d").alias("y")).where("x < y").select("s"), "common-shingles")
-    counts = first.join(common, "s").groupBy("d").agg(F.count("*").alias("shared"))
+    single = first.groupBy("s").agg(F.min("d").alias("d"), F.max("d").alias("_other")).where(F.col("d") == F.col("_other"))
+    counts = single.groupBy("d").agg(F.count("*").alias("alone"))
+    missing = how.missing(F.col("n"))
+    shared = F.least("n", missing + F.floor(missing / 2) + 2) - F.coalesce("alone", F.lit(0))
     # The j-th shared shingle stands at most ``missing`` places later in either set. The smallest similar set looks at the fewest.
     smallest = F.ceil(F.col("n") * how.percent / F.lit(100)).cast("int")
     least = F.least(smallest - how.missing(smallest), F.floor(how.missing(smallest) / 2) + 2)
-    found = classes.join(counts, F.xxhash64("digest") == F.col("d"))
-    return found.where(F.col("shared") >= F.col("copies") * F.greatest(F.lit(1), least)).select("digest", "least_id")
+    found = classes.join(counts, F.xxhash64("digest") == F.col("d"), "left")
+    return found.where(shared >= F.greatest(F.lit(1), least)).select("digest", "least_id")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, how: Similarity) -> DataFrame:
@@ -122,12 +125,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, how: Similarity) -> DataFrame:
 
 def _links(sets: DataFrame, how: Similarity) -> DataFrame:
     """Links (a, b) that join every two similar classes of ``sets`` (id, n, shingles), directly or through others."""
-    each = sets.select("id", "n", F.posexplode("shingles").alias("place", "s"))
-    common = materialize(each.groupBy("s").agg(F.count("*").alias("c")).where("c > 1").select("s"), "common-shingles")
-    shared = materialize(each.join(common, "s").select("id", "n", "place", "s"), "shared-shingles")
-    bounds = shared.groupBy("id", "n").agg(F.count("*").alias("c")).select("id", "n", (F.col("n") - F.col("c")).cast("int").alias("alone"))
+    each = sets.select("id", F.explode("shingles").alias("s"))
+    single = each.groupBy("s").agg(F.min("id").alias("id"), F.count("*").alias("c")).where("c = 1")
+    alone = single.groupBy("id").agg(F.count("*").cast("int").alias("alone"))
+    bounds = sets.select("id", "n").join(alone, "id", "left").select("id", "n", F.coalesce("alone", F.lit(0)).alias("alone"))
     bounds = materialize(bounds.where(F.col("alone") <= how.missing(F.col("n"))), "set-bounds")
-    first = materialize(shared.where(F.col("place") <= how.missing(F.col("n"))).select("id", "s", "place").join(bounds, "id"), "first-shingles")
+    heads = sets.select("id", F.slice("shingles", F.lit(1), how.missing(F.col("n")) + 1).alias("head"))
+    first = materialize(heads.join(bounds, "id").select("id", "n", "alone", F.posexplode("head").alias("place", "s")), "first-shingles")
+    common = first.groupBy("s").agg(F.count("*").alias("c")).where("c > 1").select("s")
+    first = materialize(first.join(common, "s"), "shared-first-shingles")
 
     pivots = first.groupBy("s").agg(F.min(F.struct("alone", "id")).alias("pivot"))
     near = first.select("id", "s").join(pivots, "s").select(F.col("id").alias("a"), F.col("pivot.id").alias("b"), F.col("pivot.alone").alias("alone")).distinct()
@@ -171,18 +177,20 @@ def similar_documents(docs: DataFrame, how: Similarity = Similarity()) -> DataFr
     Documents without words are linked with nothing. Repeated rows are
     returned as often as they occur. ``set_digest`` is equal for equal sets.
     """
-    sets = materialize(_sets(docs, how, whole=False), "shingle-sets")
-    classes = sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), F.first("n").alias("n"))
-    classes = materialize(classes, "set-classes")
-    near = materialize(_candidates(sets.select("n", "digest", "shingles"), classes, how), "near-classes")
-    texts = docs.select("doc_id", "text").join(near.select(F.col("least_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    full = _sets(texts, how, whole=True).join(near, "digest").dropDuplicates(["digest"])
-    full = materialize(full.select(F.monotonically_increasing_id().alias("id"), "digest", "least_id", "n", "shingles"), "full-sets")
-
-    groups = components(_links(full.select("id", "n", "shingles"), how))
-    members = full.select(F.col("id").alias("node"), "digest", "least_id").join(groups, "node")
-    smallest = members.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    linked = members.join(smallest, "root").select("digest", "component_id")
-    named = materialize(classes.join(linked, "digest", "left").select("digest", F.coalesce("component_id", "least_id").alias("component_id")), "set-components")
-    found = sets.select("doc_id", "n", "digest").join(named, "digest", "left")
+    with temporary_tables(docs.sparkSession) as keep:
+        firsts = materialize(_sets(docs, how, whole=False), "first-shingle-sets")
+        sets = keep(firsts.select("doc_id", "n", "digest"), "shingle-sets")
+        classes = sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n"))
+        classes = materialize(classes, "set-classes")
+        near = materialize(_candidates(firsts.select("n", "digest", "shingles"), classes, how), "near-classes")
+        texts = docs.select("doc_id", "text").join(near.select(F.col("least_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        full = _sets(texts, how, whole=True).join(near, "digest").dropDuplicates(["digest"])
+        full = materialize(full.select(F.monotonically_increasing_id().alias("id"), "digest", "least_id", "n", "shingles"), "full-sets")
+
+        groups = components(_links(full.select("id", "n", "shingles"), how))
+        members = full.select(F.col("id").alias("node"), "digest", "least_id").join(groups, "node")
+        smallest = members.groupBy("root").agg(F.min("least_id").alias("component_id"))
+        linked = members.join(smallest, "root").select("digest", "component_id")
+        named = keep(classes.join(linked, "digest", "left").select("digest", F.coalesce("component_id", "least_id").alias("component_id")), "set-components")
+    found = sets.join(named, "digest", "left")
     return found.select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"), F.hex("digest").alias("set_digest"))

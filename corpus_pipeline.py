@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from canopy.llm import decontamination, jaccard, packing, personal_data, toxicity
 from canopy.llm.common import held_out, read_table
-from canopy.session import materialize
+from canopy.session import materialize, temporary_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,5 +70,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the table ``documents`` of the folder ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), "corpus-" + name.replace(" ", "-"))
+        with temporary_tables(spark) as keep:
+            docs = keep(stage(spark, docs, sf_dir), "corpus-" + name.replace(" ", "-"))
     return docs
