@@ -12,10 +12,11 @@ after the other and their results intersected before any pair is verified:
    and a class with too many of them is ruled out.
 4. Classes that share a first shingle are compared with the one of them with
    the fewest unshared shingles. This links nearly all similar classes
-   without listing the pairs of a group of near copies.
+   without listing the pairs of a group of near copies. Parity bitmaps rule
+   out most short sets that differ too much before their sets are compared.
 5. The remaining pairs, which lie in different components so far, are listed
-   only if the counted bounds allow the similarity; the distances to a common
-   pivot rule out nearly all pairs within a large group.
+   only if the counted bounds and the bitmaps allow the similarity. Among long
+   sets, the distances to a common pivot rule out nearly all pairs of a group.
 
 Pairs that also share a first shingle in descending order are verified on
 their full sets. The result is exact: the bounds never exclude a true link.
@@ -36,8 +37,8 @@ from canopy.llm.components import components
 from canopy.session import materialize, temporary_tables
 
 
-#: Pivots whose distances are kept for each set. Any number gives the same result.
-PIVOTS = 4
+#: Pivots whose distances are kept for each set, and 64-bit words in its parity bitmap. Any number gives the same result.
+PIVOTS, PARITY_WORDS = 4, 16
 
 
 @dataclass(frozen=True)
@@ -77,23 +78,35 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     return np.unique(mixed.view(np.int64))
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A bitmap of which buckets hold an odd number of shingles. Two sets differ in at least as many shingles as their bitmaps in bits."""
+    counts = np.bincount(shingles & (64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS)
+    return np.packbits(counts & 1).view(np.int64)
+
+
+def _apart(x: Column, y: Column) -> Column:
+    """The number of bits in which two bitmaps differ."""
+    return sum((F.bit_count(F.get(x, i).bitwiseXOR(F.get(y, i))) for i in range(PARITY_WORDS)), F.lit(0))
+
+
 def _sets(docs: DataFrame, how: Similarity, whole: bool) -> DataFrame:
-    """doc_id, size, digest and either the first or all shingles of every document's set."""
+    """doc_id, size, digest and either the first or all shingles of every document's set, the latter with their parity bitmap."""
 
     def run(batches):
         for batch in batches:
-            ids, sizes, digests, kept = [], [], [], []
+            ids, sizes, digests, kept, bits = [], [], [], [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = shingles(text, how.words)
                 ids.append(doc_id)
                 sizes.append(len(found))
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 kept.append(found if whole else found[: how.first(len(found))])
+                bits.append(parity(found) if whole else None)
             offsets = np.cumsum([0, *map(len, kept)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(kept) if kept else np.zeros(0, np.int64)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), lists], ["doc_id", "n", "digest", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(digests, pa.binary()), lists, pa.array(bits, pa.list_(pa.int64()))], ["doc_id", "n", "digest", "shingles", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, n int, digest binary, shingles array<long>")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, n int, digest binary, shingles array<long>, bits array<long>")
 
 
 def _candidates(sets: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame:
@@ -124,7 +137,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, how: Similarity) -> DataFrame:
 
 
 def _links(sets: DataFrame, how: Similarity) -> DataFrame:
-    """Links (a, b) that join every two similar classes of ``sets`` (id, n, shingles), directly or through others."""
+    """Links (a, b) that join every two similar classes of ``sets`` (id, n, shingles, bits), directly or through others."""
     each = sets.select("id", F.explode("shingles").alias("s"))
     single = each.groupBy("s").agg(F.min("id").alias("id"), F.count("*").alias("c")).where("c = 1")
     alone = single.groupBy("id").agg(F.count("*").cast("int").alias("alone"))
@@ -137,16 +150,21 @@ def _links(sets: DataFrame, how: Similarity) -> DataFrame:
 
     pivots = first.groupBy("s").agg(F.min(F.struct("alone", "id")).alias("pivot"))
     near = first.select("id", "s").join(pivots, "s").select(F.col("id").alias("a"), F.col("pivot.id").alias("b"), F.col("pivot.alone").alias("alone")).distinct()
-    tried = materialize(_verified(near.where("a <> b"), sets, how).join(near, ["a", "b"]), "pivot-pairs")
+    near = materialize(near, "pivots")
+    marks = materialize(sets.select("id", "n", "bits").join(bounds.select("id"), "id"), "set-bitmaps")
+    left, right = (marks.select(F.col("id").alias(k), F.col("n").alias(f"_n{k}"), F.col("bits").alias(f"_bits{k}")) for k in "ab")
+    close = _apart(F.col("_bitsa"), F.col("_bitsb")) <= how.difference(F.col("_na") + F.col("_nb"))
+    open_pairs = near.where("a <> b").join(left, "a").join(right, "b").where(close).select("a", "b")
+    tried = materialize(_verified(open_pairs, sets, how).join(near, ["a", "b"]), "pivot-pairs")
     links = tried.where("similar").select("a", "b")
 
     groups = components(links).select(F.col("node").alias("id"), "root")
     reached = tried.select("a", "alone", "b", "distance").unionByName(near.where("a = b").select("a", "alone", "b", F.lit(0).alias("distance")))
     pivot = reached.groupBy(F.col("a").alias("id")).agg(F.slice(F.sort_array(F.collect_set(F.struct("alone", "b", "distance"))), 1, PIVOTS).alias("pivots"))
-    known = bounds.select("id").join(groups, "id", "left").join(pivot, "id").select("id", F.coalesce("root", "id").alias("root"), "pivots")
+    known = bounds.select("id").join(groups, "id", "left").join(pivot, "id", "left").select("id", F.coalesce("root", "id").alias("root"), "pivots")
     placed = first.join(materialize(known, "set-groups"), "id")
     mixed = placed.groupBy("s").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("s")
-    placed = materialize(placed.join(mixed, "s"), "open-shingles")
+    placed = materialize(placed.join(mixed, "s").join(marks.select("id", "bits"), "id"), "open-shingles")
 
     x, y = placed.alias("x"), placed.alias("y")
     at = lambda name: (F.col(f"x.{name}"), F.col(f"y.{name}"))
@@ -165,7 +183,8 @@ def _links(sets: DataFrame, how: Similarity) -> DataFrame:
         & (100 * F.least(n, m) >= how.percent * F.greatest(n, m))
         & (u + v <= most)
         & (i + j <= most)  # at the first shared shingle, all before it are differences
-        & F.forall(near_x, lambda p: F.forall(near_y, lambda q: allowed(p, q)))
+        & (_apart(F.col("x.bits"), F.col("y.bits")) <= most)
+        & F.coalesce(F.forall(near_x, lambda p: F.forall(near_y, lambda q: allowed(p, q))), F.lit(True))
     )
     rest = x.join(y, possible).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     return links.unionByName(_verified(rest, sets, how).where("similar").select("a", "b"))
@@ -185,9 +204,9 @@ def similar_documents(docs: DataFrame, how: Similarity = Similarity()) -> DataFr
         near = materialize(_candidates(firsts.select("n", "digest", "shingles"), classes, how), "near-classes")
         texts = docs.select("doc_id", "text").join(near.select(F.col("least_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
         full = _sets(texts, how, whole=True).join(near, "digest").dropDuplicates(["digest"])
-        full = materialize(full.select(F.monotonically_increasing_id().alias("id"), "digest", "least_id", "n", "shingles"), "full-sets")
+        full = materialize(full.select(F.monotonically_increasing_id().alias("id"), "digest", "least_id", "n", "shingles", "bits"), "full-sets")
 
-        groups = components(_links(full.select("id", "n", "shingles"), how))
+        groups = components(_links(full.select("id", "n", "shingles", "bits"), how))
         members = full.select(F.col("id").alias("node"), "digest", "least_id").join(groups, "node")
         smallest = members.groupBy("root").agg(F.min("least_id").alias("component_id"))
         linked = members.join(smallest, "root").select("digest", "component_id")
