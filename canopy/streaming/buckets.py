@@ -1,10 +1,10 @@
 """Streaming last value per site, channel and bucket.
 
-A stateful streaming aggregation keyed by (site, channel, bucket) keeps the
-latest non-null reading of each bucket. Every micro-batch emits the buckets it
-changed (update mode), so late readings revise buckets already emitted. The
-watermark bounds the state: buckets more than ``lateness`` behind the newest
-reading time are final and dropped from state.
+"The latest reading wins" can be merged in any order. So every micro-batch
+writes only its own latest value per (site, channel, bucket), with the key that
+orders readings, and the result takes the greatest key over all micro-batches.
+There is no streaming state and no lateness limit: a reading counts however late
+it arrives, and a clock that runs ahead harms no other reading.
 """
 
 from __future__ import annotations
@@ -18,11 +18,7 @@ from canopy.functions.ordering import latest_key
 from canopy.operators.joins import join_catalog
 from canopy.operators.readings import sensor_catalog
 from canopy.sources.tables import read_table
-from canopy.streaming.common import epoch_writer, latest_per_key, read_epochs, run_until_done, stream_folders, table_stream
-
-# Readings may arrive up to 48 hours after their time, and device clocks may run
-# up to 2 hours ahead; state is kept comfortably beyond both.
-DEFAULT_LATENESS = "72 hours"
+from canopy.streaming.common import epoch_writer, read_epochs, run_until_done, stream_folders, table_stream
 
 KEYS = ["site_id", "channel", "bucket"]
 
@@ -33,35 +29,38 @@ def channel_rows(stream: DataFrame, catalog: DataFrame, channels: list[str] = FE
     return join_catalog(rows, catalog.select("sensor_id", "site_id", "channel"), "sensor_id", "inner").where(F.col("channel").isin(channels))
 
 
-def bucket_updates(rows: DataFrame, bucket=DEFAULT_BUCKET, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming aggregate: the latest value per (site, channel, bucket)."""
-    us = interval_micros(bucket)
-    return (
-        rows.withWatermark("ts", lateness)
-        .withColumn("bucket", floor_time("ts", us))
-        .groupBy(*KEYS)
-        .agg(F.max_by("value", latest_key("ts", "id")).alias("value"))
-    )
+def batch_buckets(sink: str, bucket=DEFAULT_BUCKET):
+    """A ``foreachBatch`` function writing a micro-batch's latest value per (site, channel, bucket)."""
+    us, write = interval_micros(bucket), epoch_writer(sink)
 
+    def reduce_and_write(batch: DataFrame, epoch_id: int) -> None:
+        rows = batch.select("site_id", "channel", floor_time("ts", us).alias("bucket"), "value", latest_key("ts", "id").alias("latest"))
+        write(rows.groupBy(*KEYS).agg(F.max_by("value", "latest").alias("value"), F.max("latest").alias("latest")), epoch_id)
 
-def stream_bucket_last(
-    spark: SparkSession,
-    root: str,
-    out: str | None = None,
-    max_files_per_trigger: int | None = None,
-    lateness: str = DEFAULT_LATENESS,
+    return reduce_and_write
+
+
+def collect_buckets(
+    spark: SparkSession, root: str, label: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run the streaming bucket job over ``root``'s readings; the final buckets."""
-    sink, checkpoint = stream_folders(spark, "stream-bucket-last", out)
+    """Stream ``root``'s readings into per-batch buckets; the current value of every bucket."""
+    sink, checkpoint = stream_folders(spark, label, out)
     catalog = sensor_catalog(read_table(spark, root, "sensors"), read_table(spark, root, "sensor_types"))
-    updates = bucket_updates(channel_rows(table_stream(spark, root, "readings", max_files_per_trigger), catalog), lateness=lateness)
-    run_until_done(updates.writeStream.outputMode("update").foreachBatch(epoch_writer(sink)), checkpoint, "stream_bucket_last")
+    rows = channel_rows(table_stream(spark, root, "readings", max_files_per_trigger), catalog)
+    run_until_done(rows.writeStream.foreachBatch(batch_buckets(sink)), checkpoint, label)
     return final_buckets(spark, sink)
 
 
+def stream_bucket_last(
+    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run the streaming bucket job over ``root``'s readings; the final buckets."""
+    return collect_buckets(spark, root, "stream-bucket-last", out, max_files_per_trigger)
+
+
 def final_buckets(spark: SparkSession, sink: str) -> DataFrame:
     """The current value of every bucket written to ``sink``."""
-    versions = read_epochs(spark, sink)
-    if versions is None:
+    parts = read_epochs(spark, sink)
+    if parts is None:
         return spark.createDataFrame([], "site_id bigint, channel string, bucket timestamp, value double")
-    return latest_per_key(versions, KEYS).select("site_id", "channel", "bucket", "value")
+    return parts.groupBy(*KEYS).agg(F.max_by("value", "latest").alias("value"))

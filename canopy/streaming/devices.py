@@ -1,57 +1,52 @@
 """Streaming device control: decide each cycle as its samples arrive.
 
-Samples are grouped per cycle in a streaming aggregation that keeps the set
-of distinct samples (so repeats count once). Every micro-batch emits the
-cycles it changed with their full sample set, and the batch decision code
-reruns on exactly those cycles; the newest decision per cycle is final. The
-watermark bounds the state to cycles within ``lateness`` of the newest cycle
-seen.
+Every micro-batch stores its distinct samples, partitioned by day, and then
+decides the cycles it touched again from all their stored samples, with the
+batch decision code. The newest decision per cycle is final. There is no
+streaming state and no lateness limit: samples may arrive in any order.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.plans.devices import DECISION_COLUMNS, decide
 from canopy.sources.tables import read_table
-from canopy.streaming.common import latest_per_key, read_epochs, run_until_done, stream_folders, table_stream
-
-# Samples of a cycle may arrive this long after a later cycle of any device.
-DEFAULT_LATENESS = "2 days"
-
+from canopy.streaming.common import epoch_writer, latest_per_key, read_epochs, run_until_done, stream_folders, table_stream
 
-def cycle_sample_sets(samples: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming aggregate: the distinct samples of each cycle seen so far."""
-    return (
-        samples.withWatermark("cycle_ts", lateness)
-        .groupBy("site_id", "cycle_ts")
-        .agg(F.collect_set(F.struct("channel", "sample_no", "adc")).alias("samples"))
-    )
+SAMPLE_COLUMNS = ["site_id", "cycle_ts", "channel", "sample_no", "adc"]
 
 
-def decide_cycles(permits: DataFrame, sink: str):
-    """A ``foreachBatch`` function deciding the cycles of a micro-batch."""
+def decide_cycles(permits: DataFrame, samples: str, sink: str):
+    """A ``foreachBatch`` function storing a micro-batch in ``samples`` and deciding the cycles it touches."""
+    store, write = epoch_writer(samples, ["day"]), epoch_writer(sink)
+    keys = ["day", "site_id", "cycle_ts"]
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        flat = batch.select("site_id", "cycle_ts", F.explode("samples").alias("s")).select("site_id", "cycle_ts", "s.*")
-        decide(flat, permits).write.mode("overwrite").parquet(f"{sink}/epoch={epoch_id}")
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        store(batch.select(*SAMPLE_COLUMNS, F.to_date("cycle_ts").alias("day")).distinct(), epoch_id)
+        stored = read_epochs(batch.sparkSession, samples)
+        if stored is None:
+            return
+        touched = stored.where(F.col("epoch") == epoch_id).select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        known = stored.where(F.col("epoch") <= epoch_id).join(touched, same, "left_semi")
+        write(decide(known.select(*SAMPLE_COLUMNS).distinct(), permits), epoch_id)
 
-    return write
+    return run
 
 
 def stream_device_control(
-    spark: SparkSession,
-    root: str,
-    out: str | None = None,
-    max_files_per_trigger: int | None = None,
-    lateness: str = DEFAULT_LATENESS,
+    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run streaming device control over ``root``'s samples; the final decision per cycle."""
     sink, checkpoint = stream_folders(spark, "stream-device-control", out)
     permits = read_table(spark, root, "irrigation_permits")
-    sets = cycle_sample_sets(table_stream(spark, root, "adc_samples", max_files_per_trigger), lateness)
-    run_until_done(sets.writeStream.outputMode("update").foreachBatch(decide_cycles(permits, sink)), checkpoint, "stream_device_control")
+    stream = table_stream(spark, root, "adc_samples", max_files_per_trigger)
+    samples = os.path.join(os.path.dirname(sink), "samples")
+    run_until_done(stream.writeStream.foreachBatch(decide_cycles(permits, samples, sink)), checkpoint, "stream_device_control")
     return final_decisions(spark, sink)
 
 

@@ -1,207 +1,21 @@
 """Streaming aligned series with the bounded forward fill carried across micro-batches.
 
-The fill of a row looks back over at most ``limit`` earlier rows of its site,
-so it needs the site's rows in bucket order, and a late reading can insert
-or change a row and so revise the fill of up to ``limit`` rows after it.
-``applyInPandasWithState`` keeps, per site:
-
-- the unfilled rows of the last ``horizon`` of bucket time: per bucket and
-  channel, the chosen value and the (ts, id) that chose it;
-- per channel, the last original value among rows already dropped from
-  state and how many rows before the first kept row it was seen.
-
-Each trigger merges the new readings, recomputes the fill of the kept rows,
-and emits every row that is new or whose filled values changed. Rows older
-than the horizon can no longer change (the fill only looks back) and leave
-the state. State per site is bounded by the horizon, not by its history.
+A late reading can revise the fill of rows after it, so filled values are not
+kept as state. The stream keeps the unfilled buckets, which merge in any order,
+and each result fills them with the same chunked steps as the batch job. A busy
+site spreads over as many tasks as it has chunks, and no reading is too late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from canopy.functions.channels import DEFAULT_BUCKET, DEFAULT_FILL_LIMIT, FEATURES
-from canopy.functions.cleaning import interval_micros
-from canopy.operators.readings import sensor_catalog
-from canopy.sources.tables import read_table
-from canopy.streaming.buckets import channel_rows
-from canopy.streaming.common import epoch_writer, latest_per_key, read_epochs, run_until_done, stream_folders, table_stream
-
-DEFAULT_HORIZON = "72 hours"
-_NONE = np.iinfo(np.int64).min
-
-
-def _state_schema(channels: list[str]) -> str:
-    cols = ["buckets array<bigint>"]
-    for c in channels:
-        cols += [f"v_{c} array<double>", f"t_{c} array<bigint>", f"i_{c} array<bigint>"]
-    cols += ["carry_v array<double>", "carry_age array<bigint>", "evicted_before bigint"]
-    return ", ".join(cols)
-
-
-def _output_schema(channels: list[str]) -> str:
-    return ", ".join(["site_id bigint", "bucket_us bigint"] + [f"{c} double" for c in channels])
-
-
-def fill_values(v: np.ndarray, carry_v: float, carry_age: int, limit: int) -> np.ndarray:
-    """Bounded forward fill of one channel over kept rows, with the carried value before row 0."""
-    n = len(v)
-    idx = np.where(~np.isnan(v), np.arange(n), -1)
-    last = np.maximum.accumulate(idx) if n else idx
-    pos = np.arange(n)
-    out = np.full(n, np.nan)
-    have = last >= 0
-    near = have & (pos - last <= limit)
-    out[near] = v[last[near]]
-    if carry_age >= 0 and not np.isnan(carry_v):
-        use = ~have & (pos + carry_age <= limit)
-        out[use] = carry_v
-    return out
-
 
-def make_stateful_fill(channels: list[str], limit: int, horizon_us: int):
-    """The per-site function run by ``applyInPandasWithState``."""
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        site = key[0]
-        if state.exists:
-            s = state.get
-            buckets = np.asarray(s[0], dtype=np.int64)
-            cols = {}
-            for j, c in enumerate(channels):
-                cols[c] = (
-                    np.asarray(s[1 + 3 * j], dtype=float),
-                    np.asarray(s[2 + 3 * j], dtype=np.int64),
-                    np.asarray(s[3 + 3 * j], dtype=np.int64),
-                )
-            carry_v = np.asarray(s[1 + 3 * len(channels)], dtype=float)
-            carry_age = np.asarray(s[2 + 3 * len(channels)], dtype=np.int64)
-            evicted_before = int(s[3 + 3 * len(channels)])
-        else:
-            buckets = np.zeros(0, dtype=np.int64)
-            cols = {c: (np.zeros(0), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)) for c in channels}
-            carry_v = np.full(len(channels), np.nan)
-            carry_age = np.full(len(channels), -1, dtype=np.int64)
-            evicted_before = _NONE
-
-        old = pd.DataFrame({"bucket_us": buckets})
-        for c in channels:
-            old[f"v_{c}"], old[f"t_{c}"], old[f"i_{c}"] = cols[c]
-        old = old.set_index("bucket_us")
-        old_fill = {c: fill_values(old[f"v_{c}"].to_numpy(), carry_v[j], carry_age[j], limit) for j, c in enumerate(channels)}
-
-        new = pd.concat(list(batches), ignore_index=True)
-        new = new[new["bucket_us"] >= evicted_before] if evicted_before != _NONE else new
-        merged = old.copy()
-        if len(new):
-            new = new.sort_values(["ts_us", "id"]).groupby(["bucket_us", "channel"], as_index=False).last()
-            extra = pd.Index(new["bucket_us"].unique()).difference(merged.index)
-            if len(extra):
-                add = pd.DataFrame(index=extra)
-                for c in channels:
-                    add[f"v_{c}"], add[f"t_{c}"], add[f"i_{c}"] = np.nan, _NONE, _NONE
-                merged = pd.concat([merged, add]).sort_index()
-            for c in channels:
-                part = new[new["channel"] == c].set_index("bucket_us")
-                if not len(part):
-                    continue
-                cur_t = merged.loc[part.index, f"t_{c}"].to_numpy()
-                cur_i = merged.loc[part.index, f"i_{c}"].to_numpy()
-                wins = (part["ts_us"].to_numpy() > cur_t) | ((part["ts_us"].to_numpy() == cur_t) & (part["id"].to_numpy() > cur_i))
-                rows = part.index[wins]
-                merged.loc[rows, f"v_{c}"] = part.loc[rows, "value"].to_numpy()
-                merged.loc[rows, f"t_{c}"] = part.loc[rows, "ts_us"].to_numpy()
-                merged.loc[rows, f"i_{c}"] = part.loc[rows, "id"].to_numpy()
-
-        new_fill = {c: fill_values(merged[f"v_{c}"].to_numpy(), carry_v[j], carry_age[j], limit) for j, c in enumerate(channels)}
-        out = pd.DataFrame({"site_id": site, "bucket_us": merged.index.to_numpy(dtype=np.int64)})
-        for c in channels:
-            out[c] = new_fill[c]
-        was = pd.DataFrame({"bucket_us": old.index.to_numpy(dtype=np.int64)})
-        for c in channels:
-            was[f"o_{c}"] = old_fill[c]
-        cmp = out.merge(was, on="bucket_us", how="left", indicator=True)
-        changed = cmp["_merge"] == "left_only"
-        for c in channels:
-            a, b = cmp[c].to_numpy(), cmp[f"o_{c}"].to_numpy()
-            changed |= ~((a == b) | (np.isnan(a) & np.isnan(b)))
-        emit = out[changed.to_numpy()]
-
-        # Rows older than the horizon are final: fold them into the carry and drop them.
-        if len(merged):
-            cutoff = int(merged.index.max()) - horizon_us
-            gone = merged.index < cutoff
-            k = int(gone.sum())
-            if k:
-                for j, c in enumerate(channels):
-                    v = merged[f"v_{c}"].to_numpy()[:k]
-                    seen = np.where(~np.isnan(v))[0]
-                    if len(seen):
-                        carry_v[j], carry_age[j] = v[seen[-1]], k - seen[-1]
-                    elif carry_age[j] >= 0:
-                        carry_age[j] += k
-                    if carry_age[j] > limit:
-                        carry_v[j], carry_age[j] = np.nan, -1
-                merged = merged[~gone]
-                evicted_before = cutoff
-        st = [merged.index.to_numpy(dtype=np.int64).tolist()]
-        for c in channels:
-            st += [merged[f"v_{c}"].astype(float).tolist(), merged[f"t_{c}"].astype(np.int64).tolist(), merged[f"i_{c}"].astype(np.int64).tolist()]
-        st += [carry_v.astype(float).tolist(), carry_age.astype(np.int64).tolist(), int(evicted_before)]
-        state.update(tuple(st))
-        yield emit
-
-    return step
-
-
-def fill_updates(
-    rows: DataFrame,
-    channels: list[str] = FEATURES,
-    bucket=DEFAULT_BUCKET,
-    limit: int = DEFAULT_FILL_LIMIT,
-    horizon: str = DEFAULT_HORIZON,
-) -> DataFrame:
-    """Streaming revisions of aligned rows: new rows and rows whose fill changed."""
-    us = interval_micros(bucket)
-    t = F.unix_micros("ts")
-    prepared = rows.select(
-        "site_id", "channel", "value", "id", t.alias("ts_us"), (t - F.pmod(t, F.lit(us))).alias("bucket_us")
-    )
-    return prepared.groupBy("site_id").applyInPandasWithState(
-        make_stateful_fill(channels, limit, interval_micros(horizon)),
-        _output_schema(channels),
-        _state_schema(channels),
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
+from canopy.operators.timeseries import forward_fill, pivot_buckets
+from canopy.streaming.buckets import collect_buckets
 
 
 def stream_forward_fill(
-    spark: SparkSession,
-    root: str,
-    out: str | None = None,
-    max_files_per_trigger: int | None = None,
-    horizon: str = DEFAULT_HORIZON,
+    spark: SparkSession, root: str, out: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run the streaming alignment over ``root``'s readings; the final aligned rows."""
-    sink, checkpoint = stream_folders(spark, "stream-forward-fill", out)
-    catalog = sensor_catalog(read_table(spark, root, "sensors"), read_table(spark, root, "sensor_types"))
-    rows = channel_rows(table_stream(spark, root, "readings", max_files_per_trigger), catalog)
-    updates = fill_updates(rows, horizon=horizon)
-    run_until_done(updates.writeStream.outputMode("update").foreachBatch(epoch_writer(sink)), checkpoint, "stream_forward_fill")
-    return final_rows(spark, sink)
-
-
-def final_rows(spark: SparkSession, sink: str, channels: list[str] = FEATURES) -> DataFrame:
-    """The current version of every aligned row written to ``sink``."""
-    versions = read_epochs(spark, sink)
-    if versions is None:
-        return spark.createDataFrame([], ", ".join(["site_id bigint", "bucket timestamp"] + [f"{c} double" for c in channels]))
-    latest = latest_per_key(versions, ["site_id", "bucket_us"])
-    return latest.select("site_id", F.timestamp_micros("bucket_us").alias("bucket"), *channels)
+    """Run the streaming alignment over ``root``'s readings; the current aligned rows."""
+    return forward_fill(pivot_buckets(collect_buckets(spark, root, "stream-forward-fill", out, max_files_per_trigger)))

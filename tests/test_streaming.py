@@ -8,11 +8,13 @@ the rest arrive.
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -71,24 +73,29 @@ def test_stream_forward_fill(spark, small):
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(want, cols))
 
 
-def test_stream_forward_fill_with_short_horizon(spark, small):
-    """Rows leave the state after five minutes; carried values keep the fill exact.
-
-    Readings arrive in time order here, so none is later than the horizon.
-    """
-    root, chunks = _split_root(small, "readings", "ts", 6)
-    out = tempfile.mkdtemp(prefix="canopy-stream-out-")
-    _add(root, "readings", chunks, 0, 6)
-    got = fill.stream_forward_fill(spark, root, out=out, max_files_per_trigger=1, horizon="5 minutes")
-    want = timeseries.align_readings(spark, small)
-    cols = want.columns
-    assert_same_rows(rows_of_spark(got, cols), rows_of_spark(want, cols))
+def test_fill_counts_late_readings_after_a_clock_far_ahead(spark, small):
+    """Readings arrive newest first, after one from a clock that is a year ahead."""
+    root, chunks = _split_root(small, "readings", None, 1)
+    data = chunks[0].sort_by([("ts", "descending")])
+    ts = data.column("ts")
+    ahead = data.slice(0, 1).set_column(data.schema.get_field_index("ts"), data.schema.field("ts"), pa.array([ts[0].as_py() + datetime.timedelta(days=365)], ts.type))
+    half = data.num_rows // 2
+    _add(root, "readings", [ahead, data.slice(0, half), data.slice(half)], 0, 3)
+    got = fill.stream_forward_fill(spark, root, max_files_per_trigger=1)
+    whole = tempfile.mkdtemp(prefix="canopy-stream-src-")
+    for t in TABLES:
+        shutil.copy(os.path.join(small, f"{t}.parquet"), os.path.join(whole, f"{t}.parquet"))
+    os.chmod(os.path.join(whole, "readings.parquet"), 0o644)
+    pq.write_table(pa.concat_tables([ahead, data]), os.path.join(whole, "readings.parquet"))
+    want = timeseries.align_readings(spark, whole)
+    assert_same_rows(rows_of_spark(got, want.columns), rows_of_spark(want, want.columns))
 
 
-def test_stream_device_control(spark, small):
-    root, chunks = _split_root(small, "adc_samples", None, 4, shuffle=True)
+def test_stream_device_control(spark, medium):
+    """Samples of every cycle are spread over all files, days apart from their neighbours."""
+    root, chunks = _split_root(medium, "adc_samples", None, 4, shuffle=True)
     got = _run_twice(sdevices.stream_device_control, spark, root, "adc_samples", chunks)
-    want = devices.device_control_cycles(spark, small)
+    want = devices.device_control_cycles(spark, medium)
     cols = want.columns
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(want, cols))
 
