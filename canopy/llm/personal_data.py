@@ -13,10 +13,12 @@ document prove nothing.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.session import materialize
@@ -81,14 +83,18 @@ def _contexts(texts: pd.Series) -> pd.Series:
     return pd.Series([[{"entity": e, "terms": t} for e, t in contexts(text)] if text else [] for text in texts])
 
 
-def _present(shared) -> Column:
-    """A function giving the shared terms that a text holds."""
+def _term_counts(shared):
+    """A function counting, within a task, the texts that hold each shared term."""
 
-    @F.pandas_udf("array<string>")
-    def present(texts: pd.Series) -> pd.Series:
-        return pd.Series([sorted(shared.value.intersection(_TERM.findall(text.lower()))) if text else [] for text in texts])
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                if text:
+                    counts.update(shared.value.intersection(_TERM.findall(text.lower())))
+        yield pa.RecordBatch.from_arrays([pa.array([*counts], pa.string()), pa.array([*counts.values()], pa.int64())], ["term", "n"])
 
-    return present
+    return count
 
 
 def _blocks(terms: DataFrame) -> Iterator[frozenset[str]]:
@@ -110,7 +116,7 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     counts = None
     for terms in _blocks(pairs.select("term").distinct()):
         shared = docs.sparkSession.sparkContext.broadcast(terms)
-        found = docs.select(F.explode(_present(shared)(F.col("text").cast("string"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+        found = docs.select(F.col("text").cast("string")).mapInArrow(_term_counts(shared), "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
         counts = found if counts is None else counts.unionByName(found)
     if counts is None:
         return pairs.select("term").limit(0)
