@@ -16,6 +16,9 @@ from canopy.functions.cleaning import strip_ws
 from canopy.functions.ordering import latest_key
 from canopy.session import materialize
 
+#: Undecided registrations that a single task may take one after the other.
+IN_ORDER_ROWS = 100_000
+
 
 def fold_site_updates(updates: DataFrame) -> DataFrame:
     """Per site id, its latest non-null name and location, and its earliest status and install time."""
@@ -65,76 +68,72 @@ def resolve_types(registrations: DataFrame, sensor_types: DataFrame) -> DataFram
     return registrations.withColumn("_t", F.lower(strip_ws("type_code"))).join(types, "_t", "left").drop("_t")
 
 
-def _components(regs: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Group registrations linked by a shared sensor id or code (transitively).
+def _free_in_order(rows: pd.DataFrame) -> pd.DataFrame:
+    """The registrations that find both their id and their code free when taken one after the other."""
+    ids, codes, free = set(), set(), []
+    for row in rows.sort_values(["sent_at", "registration_id", "feed_row"], na_position="first").itertuples():
+        if row.id_key not in ids and row.code_key not in codes:
+            ids.add(row.id_key)
+            codes.add(row.code_key)
+            free.append(row.Index)
+    return rows.loc[free]
 
-    Label propagation: every registration starts with its own id as label
-    and repeatedly takes the smallest label among registrations sharing its
-    sensor id or its code, until nothing changes.
-    """
-    lab = regs.select("registration_id", "sensor_id", "code_key", F.col("registration_id").alias("comp"))
-    for _ in range(max_rounds):
-        by_id = lab.groupBy("sensor_id").agg(F.min("comp").alias("_ci"))
-        by_code = lab.groupBy("code_key").agg(F.min("comp").alias("_cc"))
-        nxt = (
-            lab.join(by_id, "sensor_id", "left")
-            .join(by_code, "code_key", "left")
-            .select("registration_id", "sensor_id", "code_key", F.least("comp", "_ci", "_cc").alias("comp"))
-        )
-        nxt = materialize(nxt, "registration-groups")
-        changed = nxt.join(lab.select("registration_id", F.col("comp").alias("_old")), "registration_id").where(
-            F.col("comp") != F.col("_old")
-        )
-        lab = nxt
-        if changed.isEmpty():
-            return lab.select("registration_id", "comp")
-    raise RuntimeError("registration groups did not settle")
-
-
-def _greedy(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Decide one group of linked registrations in feed order."""
-    pdf = pdf.sort_values(["sent_at", "registration_id"])
-    ids, codes, out = set(), set(), []
-    for r in pdf.itertuples(index=False):
-        if pd.isna(r.sensor_type_id):
-            outcome = "unknown_type"
-        elif r.taken_id or r.sensor_id in ids:
-            outcome = "id_conflict"
-        elif r.taken_code or r.code_key in codes:
-            outcome = "code_conflict"
-        else:
-            outcome = "inserted"
-            ids.add(r.sensor_id)
-            codes.add(r.code_key)
-        out.append((r.registration_id, r.sensor_id, outcome, r.sensor_type_id if outcome == "inserted" else None))
-    return pd.DataFrame(out, columns=["registration_id", "sensor_id", "outcome", "new_type_id"])
 
+def _free_registrations(undecided: DataFrame, in_order_rows: int) -> DataFrame:
+    """The registrations to insert, out of those that clash with no existing sensor.
 
-def register_sensors(sensors: DataFrame, registrations: DataFrame, sensor_types: DataFrame) -> DataFrame:
+    While many are undecided, each round inserts those that come first for
+    both their id and their code, and drops all that clash with them. At most
+    ``in_order_rows`` are left to a single task, because a chain of clashes
+    would take a round for every other link.
+    """
+    order = F.struct("sent_at", "registration_id", "feed_row")
+    inserted = undecided.limit(0)
+    while undecided.count() > in_order_rows:
+        by_id = undecided.groupBy("id_key").agg(F.min(order)["feed_row"].alias("_first_id"))
+        by_code = undecided.groupBy("code_key").agg(F.min(order)["feed_row"].alias("_first_code"))
+        first = undecided.join(by_id, "id_key").join(by_code, "code_key").where("feed_row = _first_id AND feed_row = _first_code")
+        first = materialize(first.select(*undecided.columns), "registrations-inserted")
+        rest = undecided.join(first.select("id_key"), "id_key", "left_anti").join(first.select("code_key"), "code_key", "left_anti")
+        undecided = materialize(rest.select(*undecided.columns), "registrations-undecided")
+        inserted = inserted.unionByName(first)
+    return inserted.unionByName(undecided.groupBy().applyInPandas(_free_in_order, undecided.schema))
+
+
+def register_sensors(sensors: DataFrame, registrations: DataFrame, sensor_types: DataFrame, in_order_rows: int = IN_ORDER_ROWS) -> DataFrame:
     """Outcome of each registration, taken in (sent_at, registration_id) order.
 
     The first that applies: unknown_type, id_conflict (an existing sensor or
     one inserted earlier has the id), code_conflict (same code, trimmed and
-    ignoring case), else inserted. Clashes with existing sensors are joins;
-    only registrations linked to each other by an id or code need the feed
-    order, and each such group is decided on its own in one task.
+    ignoring case), else inserted. A missing id or code clashes with nothing.
+    ``in_order_rows`` does not change the outcome.
     """
-    regs = resolve_types(registrations, sensor_types).withColumn("code_key", F.lower(strip_ws("sensor_code")))
     existing_ids = sensors.select(F.col("id").alias("sensor_id"), F.lit(True).alias("taken_id")).distinct()
     existing_codes = sensors.select(F.lower(strip_ws("sensor_code")).alias("code_key"), F.lit(True).alias("taken_code")).distinct()
-    regs = (
-        regs.join(existing_ids, "sensor_id", "left")
-        .join(existing_codes, "code_key", "left")
-        .select(
-            "registration_id", "sensor_id", "code_key", "sent_at", "sensor_type_id",
-            F.coalesce("taken_id", F.lit(False)).alias("taken_id"),
-            F.coalesce("taken_code", F.lit(False)).alias("taken_code"),
-        )
+    regs = resolve_types(registrations, sensor_types).withColumn("code_key", F.lower(strip_ws("sensor_code")))
+    regs = regs.join(existing_ids, "sensor_id", "left").join(existing_codes, "code_key", "left")
+    row = F.monotonically_increasing_id()
+    regs = regs.select("registration_id", "sensor_id", "code_key", "sent_at", "sensor_type_id", "taken_id", "taken_code", row.alias("feed_row"))
+    regs = materialize(regs, "registrations")
+    # Trimmed codes never start with a tab, so a missing key gets a value of its own.
+    own = F.concat(F.lit("\t"), F.col("feed_row"))
+    regs = regs.withColumn("id_key", F.coalesce(F.col("sensor_id").cast("string"), own)).withColumn("code_key", F.coalesce("code_key", own))
+
+    undecided = regs.where("sensor_type_id IS NOT NULL AND taken_id IS NULL AND taken_code IS NULL")
+    keys = ["registration_id", "sent_at", "feed_row", "id_key", "code_key"]
+    inserted = materialize(_free_registrations(undecided.select(*keys), in_order_rows), "registrations-free")
+    order = F.struct("sent_at", "registration_id", "feed_row")
+    outcome = (
+        F.when(F.col("sensor_type_id").isNull(), "unknown_type")
+        .when(F.col("taken_id").isNotNull() | (F.col("_id_since") < order), "id_conflict")
+        .when(F.col("taken_code").isNotNull() | (F.col("_code_since") < order), "code_conflict")
+        .otherwise("inserted")
     )
-    groups = _components(regs.select("registration_id", "sensor_id", "code_key"))
-    return regs.join(groups, "registration_id").groupBy("comp").applyInPandas(
-        _greedy, "registration_id long, sensor_id long, outcome string, new_type_id long"
+    decided = regs.join(inserted.select("id_key", order.alias("_id_since")), "id_key", "left").join(
+        inserted.select("code_key", order.alias("_code_since")), "code_key", "left"
     )
+    decided = decided.select("registration_id", "sensor_id", outcome.alias("outcome"), "sensor_type_id")
+    return decided.select("registration_id", "sensor_id", "outcome", F.when(F.col("outcome") == "inserted", F.col("sensor_type_id")).alias("new_type_id"))
 
 
 def inserted_sensors(registrations: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from canopy.operators import catalog as C
 from canopy.plans.common import prepare
-from canopy.session import checkpoint_root, scratch_path
+from canopy.session import scratch_path, temporary_tables
 from canopy.sources.tables import read_table
 
 
@@ -38,13 +38,15 @@ def resolve_sensor_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_sensors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Outcome of each registration; the new sensors snapshot and the rejects are written."""
-    checkpoint_root(spark)
+    """Outcome of each registration; the new sensors snapshot and the rejects are written.
+
+    A registration delivered several times as the same row counts once.
+    """
     sensors = _t(spark, root, "sensors")
-    regs = _t(spark, root, "sensor_registrations")
-    outcomes = C.register_sensors(sensors, regs, _t(spark, root, "sensor_types"))
+    regs = _t(spark, root, "sensor_registrations").distinct()
     path = out or scratch_path(spark, "sensors-snapshot")
-    outcomes.write.mode("overwrite").parquet(f"{path}/outcomes")
+    with temporary_tables(spark):
+        C.register_sensors(sensors, regs, _t(spark, root, "sensor_types")).write.mode("overwrite").parquet(f"{path}/outcomes")
     outcomes = spark.read.parquet(f"{path}/outcomes")
     sensors.unionByName(C.inserted_sensors(regs, outcomes)).write.mode("overwrite").parquet(f"{path}/sensors")
     regs.join(outcomes.where(F.col("outcome") != "inserted").select("registration_id", "outcome"), "registration_id").write.mode(
