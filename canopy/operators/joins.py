@@ -18,18 +18,7 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000
 
 
-_COUNTS: dict[tuple, int] = {}
-
-
-def catalog_rows(catalog: DataFrame) -> int:
-    """Row count of a catalogue, counted once per application and logical plan."""
-    key = (catalog.sparkSession.sparkContext.applicationId, catalog.semanticHash())
-    if key not in _COUNTS:
-        _COUNTS[key] = catalog.count()
-    return _COUNTS[key]
-
-
 def join_catalog(facts: DataFrame, catalog: DataFrame, on, how: str = "left", max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join ``facts`` to ``catalog``, broadcasting the catalogue only when it is proven small."""
-    small = catalog_rows(catalog) <= max_rows
+    small = catalog.count() <= max_rows
     return facts.join(F.broadcast(catalog) if small else catalog, on, how)

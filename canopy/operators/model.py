@@ -105,6 +105,13 @@ def score(model: PipelineModel, rows: DataFrame, threshold: float = LABEL_THRESH
     return out.drop("features_vec", "rawPrediction")
 
 
+def score_complete(model: PipelineModel, rows: DataFrame, threshold: float = LABEL_THRESHOLD) -> DataFrame:
+    """Score rows in one pass; those whose ``missing`` names a feature get null outputs."""
+    scored = score(model, rows, threshold)
+    complete = F.size("missing") == 0
+    return scored.withColumns({c: F.when(complete, F.col(c)) for c in ("prediction", "probability", "confidence", "rule")})
+
+
 def save_model(model: PipelineModel, path: str, threshold: float = LABEL_THRESHOLD) -> None:
     """Save the pipeline and, beside it, its feature order and label threshold."""
     model.write().overwrite().save(path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.channels import FEATURES, LABEL_THRESHOLD
 from canopy.operators import latest as L
-from canopy.operators.model import score
+from canopy.operators.model import score_complete
 from canopy.operators.monitor import kpis, missing_features, threshold_alert
 from canopy.operators.readings import fallback_window
 from canopy.operators.timeseries import align
@@ -53,9 +53,7 @@ def last_rows(aligned: DataFrame) -> DataFrame:
 
 def predict_rows(model, rows: DataFrame, threshold: float = LABEL_THRESHOLD) -> DataFrame:
     """Score rows with no missing feature; others keep null prediction, probability and confidence."""
-    complete = rows.where(F.size("missing") == 0)
-    scored = score(model, complete, threshold).select(*_KEYS, "prediction", "probability", "confidence")
-    return rows.join(scored, _KEYS, "left")
+    return score_complete(model, rows, threshold).drop("rule")
 
 
 def site_report(

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from canopy.functions.channels import FEATURES
 from canopy.operators import latest as L
-from canopy.operators.model import load_model, score
+from canopy.operators.model import load_model, score, score_complete
 from canopy.operators.monitor import missing_features
 from canopy.operators.readings import trailing_window, window_minutes
 from canopy.operators.timeseries import align
 from canopy.plans.common import DEFAULT_AS_OF, cleaned, modelled, prepare
-from canopy.session import scratch_path
+from canopy.session import materialize, scratch_path
 from canopy.sources.payloads import parse_score_requests as _parse_requests
 from canopy.sources.tables import read_table
 
@@ -35,11 +35,9 @@ def _model(spark: SparkSession, root: str):
     return load_model(run.model_path), run.threshold
 
 
-def score_or_report(model, rows: DataFrame, keys: list[str], threshold: float) -> DataFrame:
+def score_or_report(model, rows: DataFrame, threshold: float) -> DataFrame:
     """Add ``missing``; score rows that have every feature, leave the others unscored."""
-    rows = rows.withColumn("missing", missing_features(FEATURES))
-    scored = score(model, rows.where(F.size("missing") == 0), threshold).select(*keys, "prediction", "probability", "rule")
-    return rows.join(scored, keys, "left")
+    return score_complete(model, rows.withColumn("missing", missing_features(FEATURES)), threshold)
 
 
 def write_predictions(df: DataFrame, path: str) -> None:
@@ -61,8 +59,8 @@ def predict_last_complete(spark: SparkSession, root: str, as_of: str = DEFAULT_A
         "probability",
         "rule",
     )
-    path = out or scratch_path(spark, "predictions")
-    write_predictions(scored, path)
+    scored = materialize(scored, "last-complete-scores")
+    write_predictions(scored, out or scratch_path(spark, "predictions"))
     return scored
 
 
@@ -70,7 +68,7 @@ def predict_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Per site, the score of the newest raw value of each channel, or the features missing."""
     model, threshold = _model(spark, root)
     snap = L.snapshot(modelled(spark, root))
-    rows = score_or_report(model, snap, ["site_id"], threshold)
+    rows = score_or_report(model, snap, threshold)
     return rows.select(
         "site_id", F.col("latest_ts").alias("ts"), F.lit("snapshot").alias("source"), _features_struct(), "missing", "prediction", "probability"
     )
@@ -88,5 +86,5 @@ def score_feature_requests(spark: SparkSession, root: str, out: str | None = Non
     parsed = parse_score_requests(spark, root)
     path = out or scratch_path(spark, "score-requests")
     parsed.where(~F.col("valid")).select("request_id").write.mode("overwrite").parquet(f"{path}/invalid")
-    rows = score_or_report(model, parsed.where(F.col("valid")), ["request_id", "idx"], threshold)
+    rows = score_or_report(model, parsed.where(F.col("valid")), threshold)
     return rows.select("request_id", "idx", "missing", "prediction", "probability", "rule")

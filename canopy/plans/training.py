@@ -3,8 +3,9 @@
 A training run is: a 24-hour trailing window of readings, alignment, the
 labelled dataset of complete rows, an exact stratified split, the forest fit
 on the train part, evaluation on the test part, and a saved model with its
-metrics. Within one process a run is kept per input folder and parameters,
-so the queries that evaluate or apply the same model do not refit it.
+metrics. Within one process a run is kept per input and parameters, so the
+queries that evaluate or apply the same model do not refit it until the
+input changes.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from canopy.operators.timeseries import align
 from canopy.plans.common import DEFAULT_AS_OF, cleaned
 from canopy.session import materialize as materialize_table
 from canopy.session import scratch_path
+from canopy.sources.tables import read_table
 
 
 def training_frame(
@@ -84,6 +86,12 @@ def _split_table(spark: SparkSession, split: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _input_state(spark: SparkSession, root: str) -> tuple:
+    """Row count and newest file time of each table that a training run reads."""
+    newest = F.max("_metadata.file_modification_time")
+    return tuple(tuple(read_table(spark, root, t).agg(F.count("*"), newest).first()) for t in ("readings", "sensors", "sensor_types"))
+
+
 def training_run(
     spark: SparkSession,
     root: str,
@@ -96,7 +104,7 @@ def training_run(
     out: str | None = None,
 ) -> TrainingRun:
     """Run (or reuse) the whole training job and return its model and tables."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root), as_of, minutes, threshold, test_size, seed, num_trees, out)
+    key = (spark.sparkContext.applicationId, root, _input_state(spark, root), as_of, minutes, threshold, test_size, seed, num_trees, out)
     if key in _RUNS:
         return _RUNS[key]
     started = time.time()
