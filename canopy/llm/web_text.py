@@ -35,6 +35,8 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?/]?[a-zA-Z][^>]*(?:>|\Z)|[^<]+|<", r
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)")
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _RAW = frozenset("script style noscript template textarea iframe svg canvas object title".split())
+#: The closing tag of each element whose content is not text; whatever stands before it is not read as tags.
+_RAW_END = {name: re.compile(rf"</{name}(?:[\s/][^>]*)?(?:>|\Z)", re.IGNORECASE) for name in _RAW}
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kbd mark q ruby s samp small span strike strong sub sup time tt u var wbr br".split())
 _ASIDE = frozenset("head nav footer aside form button select dialog menu".split())
@@ -66,7 +68,7 @@ def blocks(html: str) -> list[Block]:
     out: list[Block] = []
     stack: list[tuple[str, str, bool, bool]] = []
     text: list[str] = []
-    raw = ""
+    at = 0
 
     def flush() -> None:
         words = " ".join(unescape("".join(text)).split()) if text else ""
@@ -78,20 +80,19 @@ def blocks(html: str) -> list[Block]:
             aside = any(s[3] or (s[0] == "header" and (main is None or i < main or not heading)) for i, s in enumerate(own))
             out.append(("/".join(s[1] for s in own), main is not None, aside, words))
 
-    for match in _TOKEN.finditer(html):
-        token = match[0]
+    while at < len(html):
+        token = _TOKEN.match(html, at)[0]
+        at += len(token)
         tag = _TAG.match(token) if token[0] == "<" else None
-        if raw:
-            if tag and tag[1] and tag[2].lower() == raw:
-                raw = ""
-            continue
         if tag is None:
             if token[0] != "<" or token == "<":
                 text.append(token)
             continue
         name = tag[2].lower()
         if name in _RAW:
-            raw = "" if tag[1] or token.endswith("/>") else name
+            if not tag[1] and not token.endswith("/>"):
+                end = _RAW_END[name].search(html, at)
+                at = end.end() if end else len(html)
             continue
         if name in _INLINE and name != "br":
             if not tag[1] and name not in _VOID and _kind(name, token)[2]:
@@ -106,9 +107,9 @@ def blocks(html: str) -> list[Block]:
             continue
         flush()
         if tag[1]:
-            at = next((i for i in reversed(range(len(stack))) if stack[i][0] == name), None)
-            if at is not None:
-                del stack[at:]
+            opened = next((i for i in reversed(range(len(stack))) if stack[i][0] == name), None)
+            if opened is not None:
+                del stack[opened:]
         elif name not in _VOID:
             ends = ("p", ()) if stack and any(s[0] == "p" for s in stack[-3:]) else (name, _CLOSES[name]) if name in _CLOSES else None
             if ends:
