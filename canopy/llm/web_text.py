@@ -163,8 +163,7 @@ def main_text(html: str | None, wrapper: str | None) -> str:
     page = blocks(html or "")
     fixed, varies = _fixed(wrapper) if wrapper else ({}, False)
     inside = any(main and not aside for _, main, aside, _ in page)
-    sizes: dict[str, int] = {}
-    kept: list[tuple[str, str]] = []
+    kept: list[str] = []
     at = 0
     for path, check, _, _ in fold(page):
         end = at
@@ -173,15 +172,9 @@ def main_text(html: str | None, wrapper: str | None) -> str:
         _, main, aside, _ = page[at]
         furniture = varies and fixed.get((path, check), 0) >= (LEAST_PAGES if main else 2)
         if not aside and (main or not inside) and not furniture:
-            texts = [b[3] for b in page[at:end]]
-            kept += [(path, t) for t in texts]
-            parent = path.rpartition("/")[0]
-            sizes[parent] = sizes.get(parent, 0) + sum(map(len, texts))
+            kept += [b[3] for b in page[at:end]]
         at = end
-    if not inside and sizes:
-        root = max(sizes, key=lambda p: (sizes[p], -len(p)))
-        kept = [(path, t) for path, t in kept if path == root or path.startswith(root + "/")]
-    return "\n\n".join(t for _, t in kept)
+    return "\n\n".join(kept)
 
 
 def host(url: Column) -> Column:
