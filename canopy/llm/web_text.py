@@ -1,35 +1,33 @@
-"""Extract the main text of web pages with wrappers inferred from each host's own pages.
+"""Extract the main text of web pages, without the furniture that each host's own pages tell apart.
 
 A page becomes a stream of blocks, each with the path of elements that holds
-it. Runs of blocks with one path fold into a repeated group. The streams of a
-host's pages are aligned one after the other. Where aligned groups differ in
-text they become a text slot; a group that some pages lack becomes optional;
-what is the same everywhere stays fixed text. The result is a regular
-expression without unions: the host's wrapper. Its slots hold what the pages
-say, its fixed text is the host's furniture. Elements that by name or class
-hold menus, comments, adverts and the like are never main text.
-
-Wrappers are built within each task and then aligned with each other, so a
-host with very many pages is not gathered in one place.
+it. Elements that by name or class hold menus, comments, adverts and the like
+are never main text. Where a page has a main element, all other text in it is
+the page's text, however often the host repeats it.
+
+On pages without one, each run of blocks with one path fills a place. A place
+where a host's pages differ is a slot, and says what the page says. A place
+with the same text on different pages is the host's furniture. Places are
+compared by a grouped aggregate of checksums, so no host is gathered in one
+task.
 """
 
 from __future__ import annotations
 
-import json
 import re
-import zlib
+from collections import Counter
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
+from itertools import groupby
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Pages that must share a text before it counts as furniture within the main element.
-LEAST_PAGES = 5
+from canopy.llm.common import slices
+from canopy.session import materialize
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?/]?[a-zA-Z][^>]*(?:>|\Z)|[^<]+|<", re.DOTALL)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)")
@@ -56,11 +54,14 @@ Block = tuple[str, bool, bool, str]
 
 @lru_cache(maxsize=4096)
 def _kind(tag: str, token: str) -> tuple[str, bool, bool]:
-    """An element's name in paths, whether it holds main text, and whether it holds none."""
+    """An element's name in paths, whether it holds main text, and whether it holds none.
+
+    Names with digits often number the page itself, so paths leave them out.
+    """
     names = [n for found in _NAMES.findall(token) for n in "".join(found).lower().split()] if "=" in token else []
     words = {w for name in names for w in re.split(r"[-_]+", name)}
     main = tag in _MAIN or bool(_MAIN.intersection(names))
-    return ".".join([tag, *names]), main, tag in _ASIDE or (tag not in ("html", "body") and not main and bool(words & _FURNITURE))
+    return ".".join([tag, *(n for n in names if not any(map(str.isdigit, n)))]), main, tag in _ASIDE or (tag not in ("html", "body") and not main and bool(words & _FURNITURE))
 
 
 def blocks(html: str) -> list[Block]:
@@ -124,57 +125,25 @@ def blocks(html: str) -> list[Block]:
     return out
 
 
-#: A group of a wrapper: path, checksum of its fixed text or None for a slot, number of pages with it, whether repeated.
-Group = list
-
-
-def fold(page: list[Block]) -> list[Group]:
-    """The page as a wrapper of its own: neighbours with one path become a repeated group."""
-    out: list[Group] = []
-    for path, _, _, text in page:
-        if out and out[-1][0] == path:
-            out[-1][1], out[-1][3] = zlib.crc32(text.encode("utf-8", "surrogatepass"), out[-1][1]), True
-        else:
-            out.append([path, zlib.crc32(text.encode("utf-8", "surrogatepass")), 1, False])
-    return out
-
-
-def align(a: list[Group], b: list[Group]) -> list[Group]:
-    """The wrapper of both: differing texts become slots, and groups of one side alone are kept as optional."""
-    join = lambda x, y: [x[0], x[1] if x[1] == y[1] else None, x[2] + y[2], x[3] or y[3]]
-    left, right = [g[0] for g in a], [g[0] for g in b]
-    if left == right:
-        return [*map(join, a, b)]
-    out: list[Group] = []
-    for kind, i, j, k, m in SequenceMatcher(None, left, right, autojunk=False).get_opcodes():
-        out += map(join, a[i:j], b[k:m]) if kind == "equal" else [*a[i:j], *b[k:m]]
-    return out
-
+def _key(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
 
-@lru_cache(maxsize=512)
-def _fixed(wrapper: str) -> tuple[dict[tuple[str, int], int], bool]:
-    """Pages by fixed group, and whether the wrapper has any slot, which tells that its pages differ."""
-    groups = json.loads(wrapper)
-    return {(g[0], g[1]): g[2] for g in groups if g[1] is not None}, any(g[1] is None for g in groups)
 
+def read_page(html: str | None) -> tuple[str | None, int, list[dict]]:
+    """The page's text if its main element tells it, a checksum that stands for the page, and its places outside a main element.
 
-def main_text(html: str | None, wrapper: str | None) -> str:
-    """The blocks of the page that fill the wrapper's slots in its main part, divided by blank lines."""
+    The text is None where only the host's other pages can tell it. Then the places carry their texts.
+    """
     page = blocks(html or "")
-    fixed, varies = _fixed(wrapper) if wrapper else ({}, False)
-    inside = any(main and not aside for _, main, aside, _ in page)
-    kept: list[str] = []
-    at = 0
-    for path, check, _, _ in fold(page):
-        end = at
-        while end < len(page) and page[end][0] == path:
-            end += 1
-        _, main, aside, _ = page[at]
-        furniture = varies and fixed.get((path, check), 0) >= (LEAST_PAGES if main else 2)
-        if not aside and (main or not inside) and not furniture:
-            kept += [b[3] for b in page[at:end]]
-        at = end
-    return "\n\n".join(kept)
+    inside = [text for _, main, aside, text in page if main and not aside]
+    seen: Counter[str] = Counter()
+    places = []
+    for (path, main, aside), run in groupby(page, key=lambda b: b[:3]):
+        if not main and not aside:
+            seen[path] += 1
+            text = "\n\n".join(b[3] for b in run)
+            places.append({"place": _key(f"{path} {seen[path]}"), "check": _key(text), "text": None if inside else text})
+    return "\n\n".join(inside) if inside or not places else None, _key(html or ""), places
 
 
 def host(url: Column) -> Column:
@@ -182,35 +151,32 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url.cast("string"), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper, as JSON, for each host of ``pages`` (url, html)."""
-
-    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[Group]] = {}
-        for batch in batches:
-            for name, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = fold(blocks(html or ""))
-                known[name] = align(known[name], own) if name in known else own
-        yield pa.RecordBatch.from_arrays([pa.array([*known], pa.string()), pa.array([*map(json.dumps, known.values())], pa.string())], ["host", "wrapper"])
-
-    def across(frame: pd.DataFrame) -> pd.DataFrame:
-        wrappers = [*map(json.loads, sorted(frame["wrapper"]))]
-        merged = wrappers[0]
-        for other in wrappers[1:]:
-            merged = align(merged, other)
-        return pd.DataFrame({"host": [frame["host"].iloc[0]], "wrapper": [json.dumps(merged)]})
-
-    parts = pages.select(host(F.col("url")).alias("host"), F.col("html").cast("string").alias("html")).mapInArrow(within, "host string, wrapper string")
-    return parts.groupBy("host").applyInPandas(across, "host string, wrapper string")
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    places = pa.list_(pa.struct([("place", pa.int64()), ("check", pa.int64()), ("text", pa.string())]))
+    for batch in batches:
+        htmls = batch.column("html").to_pylist()
+        for part in slices(htmls):
+            texts, pages, found = zip(*map(read_page, htmls[part]))
+            same = [batch.column(name)[part] for name in ("page_id", "url", "row")]
+            yield pa.RecordBatch.from_arrays([*same, pa.array(texts, pa.string()), pa.array(pages, pa.int64()), pa.array(found, places)], ["page_id", "url", "row", "text", "page", "places"])
 
 
-def _extract(htmls: pd.Series, wrappers: pd.Series) -> pd.Series:
-    return pd.Series([main_text(h, w) for h, w in zip(htmls, wrappers)], dtype=object)
+def furniture(read: DataFrame) -> DataFrame:
+    """The places (host, place) that hold one and the same text on different pages of a host."""
+    places = read.select("host", "page", F.explode("places").alias("at")).groupBy("host", F.col("at.place").alias("place"))
+    ends = places.agg(*[end(c).alias(f"{name}_{c.split('.')[-1]}") for c in ("at.check", "page") for name, end in (("min", F.min), ("max", F.max))])
+    return ends.where("min_check = max_check AND min_page < max_page").select("host", "place")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of every page (page_id, url, html) and its length. A null or empty page has an empty text."""
-    wrappers = infer_wrappers(pages).withColumnRenamed("host", "_host")
-    joined = pages.select("page_id", "url", F.col("html").cast("string").alias("html")).join(wrappers, host(F.col("url")) == F.col("_host"), "left")
-    texts = joined.select("page_id", "url", F.pandas_udf(_extract, "string")("html", "wrapper").alias("text"))
+    rows = pages.select("page_id", "url", F.monotonically_increasing_id().alias("row"), F.col("html").cast("string").alias("html"))
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[:3])
+    read = materialize(rows.mapInArrow(_read, f"{kinds}, text string, page long, places array<struct<place:long,check:long,text:string>>"), "page-texts")
+    read = read.withColumn("host", host(F.col("url")))
+    unsure = read.where("text IS NULL")
+    found = unsure.select("row", "host", F.explode("places.place").alias("place")).join(furniture(read), ["host", "place"]).groupBy("row").agg(F.collect_set("place").alias("fixed"))
+    own = F.filter("places", lambda at: ~F.coalesce(F.array_contains("fixed", at["place"]), F.lit(False)))
+    told = unsure.join(found, "row", "left").withColumn("text", F.array_join(F.transform(own, lambda at: at["text"]), "\n\n"))
+    texts = read.where("text IS NOT NULL").select("page_id", "url", "text").unionByName(told.select("page_id", "url", "text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
