@@ -133,17 +133,21 @@ def read_page(html: str | None) -> tuple[str | None, int, list[dict]]:
     """The page's text if its main element tells it, a checksum that stands for the page, and its places outside a main element.
 
     The text is None where only the host's other pages can tell it. Then the places carry their texts.
+    The page's large runs, at least half as long as its longest, stand for it. So copies with another menu or date count as one page.
     """
     page = blocks(html or "")
     inside = [text for _, main, aside, text in page if main and not aside]
+    runs = [(*held, "\n\n".join(b[3] for b in run)) for held, run in groupby(page, key=lambda b: b[:3])]
+    own = [text for _, main, aside, text in runs if not aside and (main or not inside)]
+    most = max(map(len, own), default=0)
+    large = "\n\n".join(text for text in own if 2 * len(text) >= most)
     seen: Counter[str] = Counter()
     places = []
-    for (path, main, aside), run in groupby(page, key=lambda b: b[:3]):
+    for path, main, aside, text in runs:
         if not main and not aside:
             seen[path] += 1
-            text = "\n\n".join(b[3] for b in run)
             places.append({"place": _key(f"{path} {seen[path]}"), "check": _key(text), "text": None if inside else text})
-    return "\n\n".join(inside) if inside or not places else None, _key(html or ""), places
+    return "\n\n".join(inside) if inside or not places else None, _key(large), places
 
 
 def host(url: Column) -> Column:
