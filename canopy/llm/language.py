@@ -2,10 +2,11 @@
 
 Labelled texts give the share of every hashed character n-gram (one to three
 characters) in each language. A document's language proportions are then
-found by expectation-maximisation over its n-grams. Languages are added to
-the document's set one at a time for as long as the likelihood gained
-outweighs a penalty for each added language. The prediction is the language
-with the largest share.
+found by expectation-maximisation over its n-grams and all languages. From
+the largest share down, a language joins the document's set if the likelihood
+gained outweighs a penalty for each added language, and leaves it again if
+those that joined later make up for it. The prediction is the language with
+the largest share.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ MAX_TRAINING_TEXTS = 20_000
 BUCKETS = 1 << 15
 ORDERS = 3
 SMOOTHING = 0.5
-CANDIDATES = 8
 STEPS = 10
 UNKNOWN = "und"
 _BLOCK = 1 << 19
@@ -87,16 +87,21 @@ def mixture(text: str, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     buckets = np.flatnonzero(counts > 0)
     weights = counts[buckets] / ORDERS
     shares = table[buckets].astype(np.float64)
-    alone = weights @ np.log(shares)
-    likely = np.argsort(-alone, kind="stable")[:CANDIDATES]
-    everything, _ = proportions(shares[:, likely], weights)
-    by_share = [int(k) for k in likely[np.argsort(-everything, kind="stable")] if k != likely[0]]
-    chosen, mix, best = [int(likely[0])], np.ones(1), float(alone[likely[0]])
-    for k in by_share:
+    penalty = np.log(weights.sum() + 1) * 2
+    everything, _ = proportions(shares, weights)
+    first, *others = map(int, np.argsort(-everything, kind="stable"))
+    chosen = [first]
+    mix, best = proportions(shares[:, chosen], weights)
+    for k in others:
         wider, value = proportions(shares[:, [*chosen, k]], weights)
-        if value - best <= np.log(weights.sum() + 1) * 2:
-            break
-        chosen, mix, best = [*chosen, k], wider, value
+        if value - best > penalty:
+            chosen, mix, best = [*chosen, k], wider, value
+    for k in [chosen[i] for i in np.argsort(mix, kind="stable")] if len(chosen) > 1 else []:
+        rest = [other for other in chosen if other != k]
+        if rest:
+            narrower, value = proportions(shares[:, rest], weights)
+            if best - value <= penalty:
+                chosen, mix, best = rest, narrower, value
     rank = np.argsort(-mix, kind="stable")
     return np.array(chosen)[rank], mix[rank]
 
