@@ -6,19 +6,19 @@ stands beside one address is as good as the address. The corpus tells which:
 for each word near an identifier, the pointwise mutual information of the two
 is compared with the information content of the identifier. A word that
 conveys most of it is a disclosing term and is generalised or removed
-wherever it occurs. Each distinct context counts once, so copies of a
-document prove nothing.
+wherever it occurs. Each distinct context counts once, and so does each
+distinct text or passage with a term, so copies prove nothing.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from canopy.session import materialize
@@ -26,6 +26,8 @@ from canopy.session import materialize
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Words on either side of an identifier that may disclose it, and how many distinct contexts must show it.
 CONTEXT_WORDS, LEAST_CONTEXTS = 5, 3
+#: Shorter words are examined too, but do not use up the words on either side.
+LONG_WORD = 4
 #: Share of an identifier's information content that a term may convey.
 DISCLOSURE = 0.9
 #: Terms that are looked for in one pass.
@@ -36,7 +38,7 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TERM = re.compile(r"[^\W_]{4,}")
+_TERM = re.compile(r"[^\W_]+")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -69,12 +71,18 @@ def identifiers(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _near(words: list[str]) -> list[str]:
+    """The first words up to the last of ``CONTEXT_WORDS`` long ones."""
+    long = [i for i, word in enumerate(words) if len(word) >= LONG_WORD]
+    return words[: long[CONTEXT_WORDS - 1] + 1] if len(long) >= CONTEXT_WORDS else words
+
+
 def contexts(text: str) -> list[tuple[str, list[str]]]:
     """Each identifier of a text, with the words near it."""
     spans, out = identifiers(text), []
     for start, _, end in spans:
         left, right = text[max(0, start - 40 * CONTEXT_WORDS) : start], text[end : end + 40 * CONTEXT_WORDS]
-        near = _TERM.findall(left)[-CONTEXT_WORDS:] + _TERM.findall(right)[:CONTEXT_WORDS]
+        near = _near(_TERM.findall(left)[::-1]) + _near(_TERM.findall(right))
         out.append((text[start:end].lower(), sorted({w.lower() for w in near})))
     return out
 
@@ -83,27 +91,48 @@ def _contexts(texts: pd.Series) -> pd.Series:
     return pd.Series([[{"entity": e, "terms": t} for e, t in contexts(text)] if text else [] for text in texts])
 
 
-def _term_counts(shared):
-    """A function counting, within a task, the texts that hold each shared term."""
+def _term_places(shared):
+    """A function listing, within a task, the distinct texts and passages that hold each term, up to the term's limit."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        limits, open_terms = shared.value, set(shared.value)
+        places: dict[str, tuple[set[int], set[int]]] = {}
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                if text:
-                    counts.update(shared.value.intersection(_TERM.findall(text.lower())))
-        yield pa.RecordBatch.from_arrays([pa.array([*counts], pa.string()), pa.array([*counts.values()], pa.int64())], ["term", "n"])
-
-    return count
-
-
-def _blocks(terms: DataFrame) -> Iterator[frozenset[str]]:
-    """The column ``term`` in sets of bounded size."""
+                words = _TERM.findall(text.lower()) if text else []
+                held = open_terms.intersection(words)
+                if not held:
+                    continue
+                whole = zlib.crc32(text.encode("utf-8", "surrogatepass"))
+                for i, word in enumerate(words):
+                    if word in held:
+                        texts, passages = places.setdefault(word, (set(), set()))
+                        if len(texts) < limits[word]:
+                            texts.add(whole)
+                        if len(passages) < limits[word]:
+                            passages.add(zlib.crc32(" ".join(words[max(0, i - CONTEXT_WORDS) : i + CONTEXT_WORDS + 1]).encode("utf-8", "surrogatepass")))
+                        if len(texts) >= limits[word] and len(passages) >= limits[word]:
+                            held.discard(word)
+                            open_terms.discard(word)
+        rows = [(term, *map(list, found)) for term, found in places.items()]
+        columns = [*zip(*rows)] or [(), (), ()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())))], ["term", "texts", "passages"])
+
+    return find
+
+
+def _row_blocks(terms: DataFrame) -> Iterator[list[Row]]:
+    """The rows of ``terms``, dealt by the column ``term`` into lists of bounded size."""
     count = max(1, -(-terms.count() * 5 // (BLOCK_TERMS * 4)))
     for block in range(count):
         rows = terms.where(F.pmod(F.xxhash64("term"), F.lit(count)) == block).collect()
         if rows:
-            yield frozenset(r["term"] for r in rows)
+            yield rows
+
+
+def _blocks(terms: DataFrame) -> Iterator[frozenset[str]]:
+    """The column ``term`` in sets of bounded size."""
+    return (frozenset(r["term"] for r in rows) for rows in _row_blocks(terms))
 
 
 def disclosing_terms(docs: DataFrame) -> DataFrame:
@@ -113,16 +142,21 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     entities = context.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= LEAST_CONTEXTS)
     pairs = context.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= LEAST_CONTEXTS)
     pairs = materialize(pairs.join(entities, "entity"), "disclosure-pairs")
+    texts = docs.where("text IS NOT NULL").select(F.col("text").cast("string").alias("text"))
+    total = F.lit(float(texts.select(F.xxhash64("text")).distinct().count()))
+    content = F.log(total / F.least(F.col("n_entity"), total))
+    most = F.col("n_both") * total / F.col("n_entity") * F.exp(-DISCLOSURE * content)
+    limits = materialize(pairs.groupBy("term").agg((F.max(F.ceil(most)) + 1).alias("most")), "term-limits")
     counts = None
-    for terms in _blocks(pairs.select("term").distinct()):
-        shared = docs.sparkSession.sparkContext.broadcast(terms)
-        found = docs.select(F.col("text").cast("string")).mapInArrow(_term_counts(shared), "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
+    for block in _row_blocks(limits):
+        shared = docs.sparkSession.sparkContext.broadcast({r["term"]: r["most"] for r in block})
+        found = texts.mapInArrow(_term_places(shared), "term string, texts array<long>, passages array<long>")
+        distinct = lambda name: F.size(F.array_distinct(F.flatten(F.collect_list(name))))
+        found = found.groupBy("term").agg(F.least(distinct("texts"), distinct("passages")).alias("n_term"))
         counts = found if counts is None else counts.unionByName(found)
     if counts is None:
         return pairs.select("term").limit(0)
-    total = F.lit(float(docs.count()))
     conveyed = F.log(F.col("n_both") * total / (F.col("n_entity") * F.greatest("n_term", "n_both")))
-    content = F.log(total / F.least(F.col("n_entity"), total))
     return pairs.join(counts, "term").where((conveyed > 0) & (conveyed >= DISCLOSURE * content)).select("term").distinct()
 
 
