@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canopy.llm import archive, decontamination, fingerprint, jaccard, language, licenses, packing, personal_data, toxicity, web_text
+from canopy.llm import archive, collocations, decontamination, fingerprint, jaccard, language, licenses, packing, personal_data, search, toxicity, url_filter, web_text
 from canopy.llm.common import read_table
 
 
@@ -60,3 +60,18 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 def license_statements(spark: SparkSession, tables: str) -> DataFrame:
     """Licence statements in all documents."""
     return licenses.find_licenses(read_table(spark, tables, "documents"))
+
+
+def benchmark_rankings(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 best phrases of each language."""
+    return collocations.collocations(read_table(spark, tables, "documents"))
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the address of each page is allowed or blocked."""
+    return url_filter.judge_urls(read_table(spark, tables, "pages"))
