@@ -10,7 +10,7 @@ expanded.
 
 Texts are read once and stored as numbers of words. Phrases grow by one word
 at a time, and only where the shorter phrase is frequent. Which phrases are
-looked for is told by bitmaps of a fixed size. They may let other phrases
+looked for is told by bitmaps of bounded size. They may let other phrases
 through, which costs time only, as exact counts follow.
 """
 
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from canopy.llm.common import slices
 from canopy.session import materialize, temporary_tables
 
-#: Bits in a bitmap of phrases: 16 MB.
-BITS = 1 << 27
+#: Bits for each phrase in a bitmap, and the most and fewest bits it has: 16 MB and 4 KB.
+PHRASE_BITS, MOST_BITS, FEWEST_BITS = 32, 1 << 27, 1 << 15
 #: First words are expanded in steps: those up to so many times as frequent as the last step's.
 STEP = 64
 #: Phrase occurrences that a task holds before it counts them.
@@ -82,20 +82,20 @@ def _mixed(keys: list[np.ndarray]) -> np.ndarray:
     for key in keys:
         out = (out ^ key.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(32)
-    return out & np.uint64(BITS - 1)
+    return out
 
 
 class Bitmap:
-    """A set of phrases of one length, of fixed size."""
+    """A set of phrases of one length, in at most 16 MB."""
 
-    def __init__(self, parts: list[Row]):
-        self.bytes = np.zeros(BITS // 8, dtype=np.uint8)
+    def __init__(self, parts: list[Row], bits: int):
+        self.last, self.bytes = np.uint64(bits - 1), np.zeros(bits // 8, dtype=np.uint8)
         for row in parts:
             at = (row["bucket"] - 1) * 4096
             self.bytes[at : at + 4096] = np.frombuffer(row["bits"], np.uint8)
 
     def holds(self, keys: list[np.ndarray]) -> np.ndarray:
-        at = _mixed(keys).astype(np.int64)
+        at = (_mixed(keys) & self.last).astype(np.int64)
         return self.bytes[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
 
 
@@ -105,14 +105,16 @@ def _names(size: int) -> list[str]:
 
 def _bitmap(phrases: DataFrame, size: int) -> Bitmap:
     """The bitmap of the phrases in the columns w0, w1 and so on."""
+    bits = min(MOST_BITS, max(FEWEST_BITS, 1 << (PHRASE_BITS * phrases.count()).bit_length()))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(_mixed([c.to_numpy() for c in batch.columns]).astype(np.int64) + 1)], ["at"])
+            at = _mixed([c.to_numpy() for c in batch.columns]) & np.uint64(bits - 1)
+            yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int64) + 1)], ["at"])
 
     at = phrases.select(*_names(size)).mapInArrow(place, "at long")
-    bits = at.groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
-    return Bitmap(bits.collect())
+    parts = at.groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    return Bitmap(parts.collect(), bits)
 
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
