@@ -34,7 +34,9 @@ PHRASE_BITS, MOST_BITS, FEWEST_BITS = 32, 1 << 27, 1 << 15
 #: First words are expanded in steps: those up to so many times as frequent as the last step's.
 STEP = 64
 #: Phrase occurrences that a task holds before it counts them.
-BLOCK_ROWS = 4_000_000
+BLOCK_ROWS = 1_000_000
+#: Characters that are stored together.
+BLOCK_CHARS = 1_000_000
 
 #: ASCII upper case to lower case, tabs to blanks, and what ends a piece to a byte that no UTF-8 text holds.
 _FOLD = bytearray(range(256)).lower()
@@ -66,7 +68,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
         for lang in sorted(set(langs)):
             own = [text for text, its in zip(texts, langs) if its == lang]
-            for part in slices(own):
+            for part in slices(own, BLOCK_CHARS):
                 coded = pa.array([_END, *(w for text in own[part] for w in _words(text))], pa.binary()).dictionary_encode()
                 codes, words = coded.indices.to_numpy(), coded.dictionary.to_pylist()
                 seed = xxhash.xxh32_intdigest(lang.encode("utf-8", "surrogatepass"))
@@ -238,7 +240,7 @@ def collocations(docs: DataFrame, how: Mining = Mining()) -> DataFrame:
         rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")), F.col("text").cast("string")).where("text IS NOT NULL")
         texts = materialize(rows.mapInArrow(_encode, "lang string, codes array<int>, words array<binary>, keys array<long>, counts array<long>"), "encoded-texts")
         each = texts.select("lang", F.explode(F.arrays_zip(F.slice("keys", F.lit(2), F.size("keys")).alias("key"), F.col("words").alias("word"), F.col("counts").alias("f"))).alias("w"))
-        counted = materialize(each.groupBy("lang", "w.key").agg(F.min("w.word").cast("string").alias("word"), F.sum("w.f").alias("f")), "word-counts")
+        counted = materialize(each.groupBy("lang", "w.key", "w.word").agg(F.sum("w.f").alias("f")).withColumn("word", F.col("word").cast("string")), "word-counts")
         sizes = counted.groupBy("lang").agg(F.sum("f").alias("n"))
         words = materialize(counted.where(F.col("f") >= how.least).join(F.broadcast(sizes), "lang").withColumn("w0", F.col("key")), "frequent-words")
         ends = _bitmap(words, 1)

@@ -8,10 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_CHARS = 4_000_000
+#: Most bytes of rows that Spark hands to a Python worker at a time. Its own limit counts rows, and texts can be long.
+BATCH_BYTES = 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small, so that a Python worker's memory does not follow the length of texts."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(name).rstrip("b")) > BATCH_BYTES:
+        spark.conf.set(name, f"{BATCH_BYTES}b")
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of the folder ``tables``, on any store that Spark reads."""
+    bound_batches(spark)
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 

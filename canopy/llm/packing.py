@@ -12,10 +12,13 @@ with per-partition counts, and a piece finds its place by length and number.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -42,25 +45,35 @@ class ByteEncoder:
     """Token ids of a byte-level BPE file of the ``tokenizers`` library.
 
     ``tiktoken`` gives the same ids from the same vocabulary in a third of the
-    time, but slows down on very long words, which go through the library itself.
+    time, but slows down on very long words and knows no special tokens. Texts
+    with either go through the library itself, which is loaded when the first
+    one comes.
     """
 
     def __init__(self, path: str | None = None):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.slow = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-        self.slow.encode_special_tokens = True
+        self.path = path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+        with open(self.path, encoding="utf-8") as file:
+            stored = json.load(file)
+        special = [token["content"] for token in stored["added_tokens"]]
+        self.special = re.compile("|".join(map(re.escape, special))) if special else None
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-        words = self.slow.get_vocab(with_added_tokens=False)
-        ranks = {bytes(byte_of[c] for c in word): i for word, i in words.items() if all(c in byte_of for c in word) and word != "<|endoftext|>"}
+        ranks = {bytes(byte_of[c] for c in word): i for word, i in stored["model"]["vocab"].items() if word not in special}
         self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def slow(self):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        return Tokenizer.from_file(self.path)
+
     def ids(self, text: str) -> list[int]:
-        if len(text) > LONG_RUN and (max(map(len, text.split()), default=LONG_RUN) >= LONG_RUN or " " * LONG_RUN in text or "\n" * LONG_RUN in text):
+        long = len(text) > LONG_RUN and (max(map(len, text.split()), default=LONG_RUN) >= LONG_RUN or " " * LONG_RUN in text or "\n" * LONG_RUN in text)
+        if long or (self.special and self.special.search(text)):
             return self.slow.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
