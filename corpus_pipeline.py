@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.llm import decontamination, jaccard, packing, personal_data, toxicity
-from canopy.llm.common import held_out, read_table
+from canopy.llm.common import bound_batches, held_out, read_table
 from canopy.session import materialize, temporary_tables
 
 
@@ -49,11 +49,13 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data, and the words that disclose it, by what kind they are."""
+    bound_batches(spark)
     return personal_data.sanitise(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the remaining documents into training sequences."""
+    bound_batches(spark)
     return packing.pack_documents(docs)
 
 
