@@ -187,19 +187,22 @@ def removal_spans(text: str, hit: np.ndarray) -> list[int]:
     return [p for first, end in edges for p in (places[first][0], places[end - 1][1])]
 
 
+_FOUND = "n_words long, hit binary, items array<string>, n_hit long, spans array<int>"
+
+
 def _search(shared):
-    """A function of text and earlier finds that adds those of the shared windows."""
+    """A function of text and earlier finds that adds those of the shared windows, and tells which characters they cover."""
 
-    @F.pandas_udf("n_words long, hit binary, items array<string>")
+    @F.pandas_udf(_FOUND)
     def search(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
         for texts, before in batches:
             texts, old_hits, old_items, out = list(texts), list(before["hit"]), list(before["items"]), []
             for part in slices(texts):
-                for (n, hit, items), old, more in zip(shared.value.find(texts[part]), old_hits[part], old_items[part]):
+                for text, (n, hit, items), old, more in zip(texts[part], shared.value.find(texts[part]), old_hits[part], old_items[part]):
                     if old is not None:
                         hit, items = hit | np.unpackbits(np.frombuffer(old, np.uint8), count=n).astype(bool), sorted({*items, *more})
-                    out.append((n, np.packbits(hit).tobytes(), items))
-            yield pd.DataFrame(out, columns=["n_words", "hit", "items"])
+                    out.append((n, np.packbits(hit).tobytes(), items, int(hit.sum()), removal_spans(text or "", hit)))
+            yield pd.DataFrame(out, columns=["n_words", "hit", "items", "n_hit", "spans"])
 
     return search
 
@@ -214,7 +217,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, column: str = "benchma
     passages = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("string")).where("item IS NOT NULL AND text IS NOT NULL")
     blocks = max(1, -(-passages.count() // BLOCK_ITEMS))
     previous = f"_{column}_before"
-    found = docs.withColumn(previous, F.lit(None).cast("struct<n_words:bigint,hit:binary,items:array<string>>"))
+    found = docs.withColumn(previous, F.lit(None).cast("struct<n_words:bigint,hit:binary,items:array<string>,n_hit:bigint,spans:array<int>>"))
     for block in range(blocks):
         rows = passages.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect() if blocks > 1 else passages.collect()
         shared = docs.sparkSession.sparkContext.broadcast(Windows([(r["item"], r["text"]) for r in rows], window))
@@ -222,18 +225,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, column: str = "benchma
         if block < blocks - 1:
             found = materialize(found, "benchmark-pass")
 
-    @F.pandas_udf("n_hit long, spans array<int>")
-    def spans(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, hits in batches:
-            rows = []
-            for text, hit in zip(texts, hits):
-                bits = np.unpackbits(np.frombuffer(hit, np.uint8)).astype(bool)
-                rows.append((int(bits.sum()), removal_spans(text or "", bits) if bits.any() else []))
-            yield pd.DataFrame(rows, columns=["n_hit", "spans"])
-
     old = F.col(previous)
-    places = spans(F.col("text").cast("string"), old["hit"])
-    return found.withColumn(column + "_spans", places).withColumn(column, F.struct(old["n_words"].alias("n_words"), F.col(f"{column}_spans.n_hit"), old["items"].alias("items"), F.col(f"{column}_spans.spans"))).drop(previous, column + "_spans")
+    return found.withColumn(column, F.struct(*[old[name].alias(name) for name in ("n_words", "n_hit", "items", "spans")])).drop(previous)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -207,7 +207,8 @@ def _sanitised(texts: pd.Series, spans: pd.Series) -> pd.Series:
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """The same rows with identifiers replaced by their kind, and disclosing terms generalised or removed."""
-    found = find_personal_data(docs, "_personal")
+    # Stored in between, so that a task needs one Python worker at a time.
+    found = materialize(find_personal_data(docs, "_personal"), "personal-data")
     return found.withColumn("text", F.pandas_udf(_sanitised, "string")(F.col("text").cast("string"), F.col("_personal"))).select(*docs.columns)
 
 
