@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.channels import FEATURES
 from canopy.operators import devices as D
+from canopy.operators.ahead import stretches
 from canopy.plans.common import prepare
 from canopy.session import scratch_path
 from canopy.sources.tables import read_table
@@ -82,3 +83,17 @@ def device_control_cycles(spark: SparkSession, root: str, out: str | None = None
         "overwrite"
     ).parquet(f"{path}/payloads")
     return table
+
+
+def log_control_actions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the control action log: when each site's pump and vent were switched on, for how long and for how many cycles.
+
+    An actuator keeps its state until the site's next cycle, published or not.
+    """
+    cycles = decide(_samples(spark, root), read_table(spark, root, "irrigation_permits"))
+    states = F.array(*[F.struct(F.lit(name).alias("actuator"), F.col(on).alias("on")) for name, on in (("pump", "irrigate"), ("vent", "vent_open"))])
+    runs = stretches(cycles.select("site_id", "cycle_ts", F.inline(states)), ["site_id", "actuator"], "cycle_ts", F.col("on"))
+    seconds = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1_000_000.0)
+    path = f"{out or scratch_path(spark, 'control-actions')}/control_actions"
+    runs.select("site_id", "actuator", "started_at", "ended_at", seconds.alias("duration_s"), F.col("n_rows").alias("n_cycles")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
