@@ -46,15 +46,6 @@ def nan_to_null(col: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def lenient_number(text: Column | str) -> Column:
-    """Parse stripped text as a decimal number, else null.
-
-    Only plain decimal notation passes; a decimal comma, 'NaN', 'inf' and
-    suffixes such as '1d' (which a bare cast would accept) give null.
-    """
-    s = strip_ws(text)
-    return F.when(s.rlike(NUMERIC_PATTERN), s.try_cast("double"))
-
 
 def comma_decimal_number(text: Column | str) -> Column:
     """Parse text where a single decimal comma stands for the point ('12,5')."""

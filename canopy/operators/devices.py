@@ -139,35 +139,39 @@ def published(cycles: DataFrame) -> Column:
     return F.col("air_ok") & F.col("soil_temp_ok")
 
 
-def site_channel_codes(sensors: DataFrame, sensor_types: DataFrame) -> DataFrame:
-    """Per site, the code of its sensor of each channel (latest installed, then highest id) and units."""
-    types = sensor_types.select(F.col("id").alias("sensor_type_id"), F.lower(F.trim("code")).alias("channel"), "unit")
+def site_sensors(sensors: DataFrame, sensor_types: DataFrame) -> DataFrame:
+    """Per site, one column for each channel with the ``id`` and ``code`` of its sensor: the latest installed, then the highest id."""
+    types = sensor_types.select(F.col("id").alias("sensor_type_id"), F.lower(F.trim("code")).alias("channel"))
     rows = sensors.join(types, "sensor_type_id", "inner").where(F.col("channel").isin(DEVICE_ORDER))
-    key = F.struct("installed_at", "id")
-    return rows.groupBy("site_id", "channel").agg(
-        F.max_by("sensor_code", key).alias("code"), F.first("unit").alias("unit")
-    )
+    newest = rows.groupBy("site_id", "channel").agg(F.max(F.struct("installed_at", "id", "sensor_code")).alias("s"))
+    own = F.struct(F.col("s.id").alias("id"), F.col("s.sensor_code").alias("code"))
+    return newest.groupBy("site_id").agg(*[F.max(F.when(F.col("channel") == c, own)).alias(f"_{c}") for c in DEVICE_ORDER])
 
 
-def encode_payloads(cycles: DataFrame, sensors: DataFrame, sensor_types: DataFrame) -> DataFrame:
-    """The JSON batch body of each cycle: six items in device order, no timestamp."""
-    codes = site_channel_codes(sensors, sensor_types)
-    per_site = codes.groupBy("site_id").agg(
-        *[F.max(F.when(F.col("channel") == c, F.col("code"))).alias(f"_code_{c}") for c in DEVICE_ORDER]
-    )
+def batch_items(cycles: DataFrame, sensors: DataFrame, sensor_types: DataFrame) -> DataFrame:
+    """Add ``items``, the readings of each cycle in device order: channel, sensor_id, code, value and unit."""
     # The sensor-type catalogue has a fixed, small size, so its units travel as literals.
     units = {r["channel"]: r["unit"] for r in sensor_types.select(F.lower(F.trim("code")).alias("channel"), "unit").collect()}
-    rows = join_catalog(cycles, per_site, "site_id", "left")
+    rows = join_catalog(cycles, site_sensors(sensors, sensor_types), "site_id", "left")
     items = [
         F.struct(
-            F.col(f"_code_{c}").alias("codigo_sensor"),
-            F.col(c).alias("valor"),
-            F.struct(F.lit(units.get(c)).cast("string").alias("unit")).alias("raw_data"),
+            F.lit(c).alias("channel"),
+            F.col(f"_{c}.id").alias("sensor_id"),
+            F.col(f"_{c}.code").alias("code"),
+            F.col(c).alias("value"),
+            F.lit(units.get(c)).cast("string").alias("unit"),
         )
         for c in DEVICE_ORDER
     ]
-    body = F.to_json(F.array(*items), {"ignoreNullFields": "false"})
-    return rows.select("site_id", "cycle_ts", body.alias("body"))
+    return rows.withColumn("items", F.array(*items)).select(*cycles.columns, "items")
 
 
-CYCLE_COLUMNS = ["site_id", "cycle_ts", *FEATURES]
+def batch_body(items: Column | str = "items") -> Column:
+    """The JSON body that posts these readings: no timestamp, nulls kept."""
+    item = lambda x: F.struct(x["code"].alias("codigo_sensor"), x["value"].alias("valor"), F.struct(x["unit"].alias("unit")).alias("raw_data"))
+    return F.to_json(F.transform(items, item), {"ignoreNullFields": "false"})
+
+
+def encode_payloads(cycles: DataFrame, sensors: DataFrame, sensor_types: DataFrame) -> DataFrame:
+    """The JSON batch body of each cycle: six items in device order, no timestamp."""
+    return batch_items(cycles, sensors, sensor_types).select("site_id", "cycle_ts", batch_body().alias("body"))

@@ -158,11 +158,6 @@ def score_points(scored: DataFrame, score: str = "score", label: str = "label")
     return running_totals(per, "score", ["pos", "neg"], descending=True), int(tot[0] or 0), int(tot[1] or 0)
 
 
-def class_totals(scored: DataFrame, label: str = "label") -> tuple[int, int]:
-    """Positives and negatives, collected to the driver (two numbers)."""
-    r = scored.agg(F.sum((F.col(label) == 1).cast("long")), F.sum((F.col(label) == 0).cast("long"))).first()
-    return int(r[0] or 0), int(r[1] or 0)
-
 
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """ROC points from (0, 0), one per distinct score in descending order."""

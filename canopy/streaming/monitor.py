@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from canopy.operators.readings import clean_readings
 from canopy.plans.common import DEFAULT_AS_OF
 from canopy.plans.monitoring import site_report
 from canopy.sources.tables import read_table
-from canopy.streaming.common import read_epochs, run_until_done, stream_folders, table_stream
+from canopy.streaming.common import run_until_done, stream_folders, table_stream
 
 
 def refresh_monitor(spark: SparkSession, sensors, sensor_types, model, store: str, reports: str, as_of, minutes: int, threshold: float):
@@ -70,8 +71,9 @@ def stream_site_monitor(
         checkpoint,
         "stream_site_monitor",
     )
-    versions = read_epochs(spark, reports)
-    if versions is None:
-        raise RuntimeError("the monitor stream produced no refresh")
+    try:
+        versions = spark.read.parquet(reports)
+    except AnalysisException as error:
+        raise RuntimeError("the monitor stream produced no refresh") from error
     last = versions.agg(F.max("epoch")).first()[0]
     return versions.where(F.col("epoch") == last).drop("epoch", "refreshed_at")

@@ -19,7 +19,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from canopy.plans import devices, ingestion, monitoring, timeseries
+from canopy.functions.channels import FEATURES
 from canopy.streaming import buckets, devices as sdevices, fill, ingest, monitor
+from canopy.streaming.parts import PartStore, newest_per_key
 from conftest import assert_same_rows, rows_of_spark
 
 TABLES = [
@@ -100,6 +102,42 @@ def test_stream_device_control(spark, medium):
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(want, cols))
 
 
+def test_cycles_are_stored_once_in_any_order(spark, medium):
+    """Late samples revise and withdraw stored cycles; a site without a light sensor has its batches rejected."""
+    root, chunks = _split_root(medium, "adc_samples", None, 4, shuffle=True)
+    sensors = pq.read_table(os.path.join(medium, "sensors.parquet"))
+    types = {r["id"]: r["code"].lower() for r in pq.read_table(os.path.join(medium, "sensor_types.parquet")).to_pylist()}
+    kept = [not (r["site_id"] == 2 and types[r["sensor_type_id"]] == "light") for r in sensors.to_pylist()]
+    os.chmod(os.path.join(root, "sensors.parquet"), 0o644)
+    pq.write_table(sensors.filter(pa.array(kept)), os.path.join(root, "sensors.parquet"))
+    got = _run_twice(sdevices.stream_store_cycles, spark, root, "adc_samples", chunks)
+    newest = {}
+    for r in sorted(sensors.filter(pa.array(kept)).to_pylist(), key=lambda r: (r["installed_at"], r["id"])):
+        newest[r["site_id"], types[r["sensor_type_id"]]] = r["id"]
+    want = []
+    for r in devices.valid_cycles(spark, medium).collect():
+        items = [(r["site_id"], r["cycle_ts"], c, newest.get((r["site_id"], c)), r[c]) for c in FEATURES]
+        if all(v is not None for item in items for v in item):
+            want += items
+    assert {r[0] for r in want} and 2 not in {r[0] for r in want}
+    found = [tuple(r) for r in got.select("site_id", "ts", "channel", "sensor_id", "value").collect()]
+    assert_same_rows(sorted(found), sorted(want))
+
+
+def test_parts_stay_few_over_many_micro_batches(spark, tmp_path):
+    store = PartStore(spark, f"{tmp_path}/s", newest_per_key("k"), fan=3)
+    for epoch in range(30):
+        rows = spark.createDataFrame([(epoch % 7, epoch, epoch), (100 + epoch, 0, epoch)], "k int, v int, epoch long").coalesce(1)
+        store.add(rows, epoch)
+        if epoch == 11:
+            store = PartStore(spark, f"{tmp_path}/s", newest_per_key("k"), fan=3)
+            store.add(rows, epoch)  # replayed after a restart
+    want = {e % 7: e for e in range(30)} | {100 + e: 0 for e in range(30)}
+    found = store.current().collect()
+    assert {r["k"]: r["v"] for r in found} == want and len(found) == len(want)
+    assert len(store._live()) <= 8 and len([*(tmp_path / "s" / "parts").glob("part=*")]) <= 20
+
+
 def test_stream_ingest_batches(spark, small):
     root, chunks = _split_root(small, "reading_batches", "batch_id", 4)
     got = _run_twice(ingest.stream_ingest_batches, spark, root, "reading_batches", chunks)
