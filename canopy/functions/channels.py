@@ -11,6 +11,16 @@ FEATURES = ["soil_temp", "co2", "air_temp", "air_humidity", "soil_moisture", "li
 # The same six channels in the order a device lists them in its batch body.
 DEVICE_ORDER = ["air_temp", "air_humidity", "soil_temp", "soil_moisture", "light", "co2"]
 
+# What feature files call each channel.
+FILE_NAMES = {
+    "temperatura_ar": "air_temp",
+    "umidade_ar": "air_humidity",
+    "temperatura_solo": "soil_temp",
+    "umidade_solo": "soil_moisture",
+    "luminosidade": "light",
+    "qualidade_ar_ppm": "co2",
+}
+
 # Every channel the sensor-type catalogue defines: the modelled six, then the two others.
 ALL_CHANNELS = FEATURES + ["ph", "leaf_wetness"]
 

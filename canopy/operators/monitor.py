@@ -8,26 +8,19 @@ from pyspark.sql import functions as F
 from canopy.functions.channels import FEATURES, LABEL_THRESHOLD
 
 
-def kpis(
-    aligned: DataFrame,
-    present: DataFrame,
-    channels: list[str] = FEATURES,
-    keys: list[str] = ["site_id"],
-) -> DataFrame:
+def kpis(aligned: DataFrame, channels: list[str] = FEATURES, keys: list[str] = ["site_id"]) -> DataFrame:
     """Per key and channel: the value in the key's last aligned row and the mean of the filled column.
 
-    ``present`` lists the (keys, channel) pairs to report, i.e. the channels
-    with readings in the window. The mean skips nulls and is null when the
-    latest value is null, also where the window holds no value at all. Values
-    are unrounded.
+    A channel without any value in the window has no row. The mean skips nulls
+    and is null when the latest value is null. Values are unrounded.
     """
     long = aligned.unpivot([*keys, "bucket"], channels, "channel", "value")
     per = long.groupBy(*keys, "channel").agg(
         F.max_by("value", F.col("bucket")).alias("latest"),
         F.avg("value").alias("_mean"),
     )
-    per = per.select(*keys, "channel", "latest", F.when(F.col("latest").isNotNull(), F.col("_mean")).alias("mean"))
-    return present.join(per, [*keys, "channel"], "left")
+    per = per.where(F.col("_mean").isNotNull())
+    return per.select(*keys, "channel", "latest", F.when(F.col("latest").isNotNull(), F.col("_mean")).alias("mean"))
 
 
 def threshold_alert(value: str | F.Column = "soil_moisture", threshold: float = LABEL_THRESHOLD) -> F.Column:

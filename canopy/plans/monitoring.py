@@ -26,9 +26,7 @@ _KEYS = ["site_id", "window_minutes"]
 def monitor_window(readings: DataFrame, as_of=DEFAULT_AS_OF, minutes: int = 60) -> DataFrame:
     """Per site, the readings of its fallback window, with ``window_minutes``.
 
-    The window is a pushed-down range on the stored time, and its consumers
-    (alignment and the channel list) read the same scan and join, which
-    adaptive execution shares between them.
+    The window is a pushed-down range on the stored time.
     """
     return fallback_window(readings, as_of, minutes)
 
@@ -38,10 +36,9 @@ def monitor_aligned(window: DataFrame) -> DataFrame:
     return align(window.where(F.col("channel").isin(FEATURES)), FEATURES, keys=_KEYS)
 
 
-def channel_kpis_of(window: DataFrame, aligned: DataFrame) -> DataFrame:
-    """Latest and mean per site and modelled channel with readings in the window."""
-    present = window.where(F.col("channel").isin(FEATURES)).select(*_KEYS, "channel").distinct()
-    return kpis(aligned, present, FEATURES, _KEYS).select(
+def channel_kpis_of(aligned: DataFrame) -> DataFrame:
+    """Latest and mean per site and modelled channel with a value in the window."""
+    return kpis(aligned, FEATURES, _KEYS).select(
         "site_id", "channel", F.col("window_minutes").cast("int"), "latest", "mean"
     )
 
@@ -79,7 +76,7 @@ def site_report(
         # buckets per site, so it is written once instead of recomputed.
         aligned = materialize(aligned, "monitor-aligned")
     last = predict_rows(model, last_rows(aligned), threshold)
-    kpi = channel_kpis_of(window, aligned).where(F.col("channel") == "soil_moisture").select(
+    kpi = channel_kpis_of(aligned).where(F.col("channel") == "soil_moisture").select(
         "site_id", F.col("mean").alias("soil_moisture_mean")
     )
     if newest is None:
@@ -103,7 +100,7 @@ def site_report(
         )
     )
     if out:
-        channel_kpis_of(window, aligned).write.mode("overwrite").parquet(f"{out}/channel_kpis")
+        channel_kpis_of(aligned).write.mode("overwrite").parquet(f"{out}/channel_kpis")
         L.series(aligned, FEATURES, _KEYS).write.mode("overwrite").parquet(f"{out}/series")
         L.tail(aligned, 200, _KEYS).write.mode("overwrite").parquet(f"{out}/tail")
     return report
@@ -115,7 +112,7 @@ def site_report(
 def channel_kpis(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, minutes: int = 60) -> DataFrame:
     """Dashboard KPIs per site and channel over the fallback window."""
     window = monitor_window(cleaned(spark, root), as_of, minutes)
-    return channel_kpis_of(window, monitor_aligned(window))
+    return channel_kpis_of(monitor_aligned(window))
 
 
 def moisture_alert(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, minutes: int = 60, threshold: float = LABEL_THRESHOLD) -> DataFrame:

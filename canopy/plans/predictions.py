@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.channels import FEATURES
+from canopy.functions.channels import FEATURES, LABEL_THRESHOLD
 from canopy.operators import latest as L
 from canopy.operators.model import load_model, score, score_complete
 from canopy.operators.monitor import missing_features
@@ -21,6 +21,7 @@ from canopy.operators.readings import trailing_window, window_minutes
 from canopy.operators.timeseries import align
 from canopy.plans.common import DEFAULT_AS_OF, cleaned, modelled, prepare
 from canopy.session import materialize, scratch_path
+from canopy.sources.files import read_feature_file
 from canopy.sources.payloads import parse_score_requests as _parse_requests
 from canopy.sources.tables import read_table
 
@@ -88,3 +89,15 @@ def score_feature_requests(spark: SparkSession, root: str, out: str | None = Non
     parsed.where(~F.col("valid")).select("request_id").write.mode("overwrite").parquet(f"{path}/invalid")
     rows = score_or_report(model, parsed.where(F.col("valid")), threshold)
     return rows.select("request_id", "idx", "missing", "prediction", "probability", "rule")
+
+
+def score_feature_file(spark: SparkSession, path: str, model_path: str, threshold: float = LABEL_THRESHOLD, out: str | None = None) -> DataFrame:
+    """Score the feature records of the CSV file ``path`` with the model saved in ``model_path``; a missing model is an error.
+
+    Records that lack a feature name it in ``missing`` and stay unscored.
+    """
+    prepare(spark)
+    scored = score_or_report(load_model(model_path), read_feature_file(spark, path), threshold)
+    scored = materialize(scored.select("site_id", "cycle_ts", "missing", "prediction", "probability", "rule"), "file-scores")
+    write_predictions(scored, out or scratch_path(spark, "file-predictions"))
+    return scored

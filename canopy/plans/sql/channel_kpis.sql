@@ -63,5 +63,5 @@ last_row AS (
     QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY bucket DESC) = 1
 ),
 per AS (SELECT site_id, 'soil_temp' AS channel, arg_max_null(soil_temp, bucket) AS latest, avg(soil_temp) AS mean FROM a GROUP BY site_id UNION ALL SELECT site_id, 'co2' AS channel, arg_max_null(co2, bucket) AS latest, avg(co2) AS mean FROM a GROUP BY site_id UNION ALL SELECT site_id, 'air_temp' AS channel, arg_max_null(air_temp, bucket) AS latest, avg(air_temp) AS mean FROM a GROUP BY site_id UNION ALL SELECT site_id, 'air_humidity' AS channel, arg_max_null(air_humidity, bucket) AS latest, avg(air_humidity) AS mean FROM a GROUP BY site_id UNION ALL SELECT site_id, 'soil_moisture' AS channel, arg_max_null(soil_moisture, bucket) AS latest, avg(soil_moisture) AS mean FROM a GROUP BY site_id UNION ALL SELECT site_id, 'light' AS channel, arg_max_null(light, bucket) AS latest, avg(light) AS mean FROM a GROUP BY site_id),
-present AS (SELECT DISTINCT site_id, channel, window_minutes FROM win WHERE channel IN ('soil_temp', 'co2', 'air_temp', 'air_humidity', 'soil_moisture', 'light'))
+present AS (SELECT DISTINCT site_id, channel, window_minutes FROM win WHERE value IS NOT NULL AND NOT isnan(value) AND channel IN ('soil_temp', 'co2', 'air_temp', 'air_humidity', 'soil_moisture', 'light'))
 SELECT p.site_id, p.channel, CAST(p.window_minutes AS INTEGER) AS window_minutes, per.latest, CASE WHEN per.latest IS NOT NULL THEN per.mean END AS mean FROM present p JOIN per USING (site_id, channel)

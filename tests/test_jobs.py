@@ -250,11 +250,24 @@ def test_conform_features(spark):
     assert r["co2"] == 3.0 and r["light"] == 2.0 and r["soil_temp"] is None
 
 
-def test_feature_csv(spark, tmp_path):
-    path = tmp_path / "sample.csv"
-    path.write_text("umid,soil_moisture,co2,light,air_temp,air_humidity,soil_temp\nx,18,450,300,28,60,25\n")
-    r = __import__("canopy.sources.payloads", fromlist=["read_feature_csv"]).read_feature_csv(spark, str(path)).first()
-    assert r["idx"] == 0 and r["soil_moisture"] == 18.0 and r["soil_temp"] == 25.0
+def test_feature_file_is_matched_by_header(spark, tmp_path):
+    from canopy.sources.files import read_feature_file
+
+    (tmp_path / "sample.csv").write_text("extra,umidade_solo,cycle_ts,qualidade_ar_ppm,luminosidade,site_id,temperatura_ar,umidade_ar\nx,18.5,2025-06-01T00:00:00.000001Z,450,,3,28,word\n")
+    r = read_feature_file(spark, str(tmp_path / "sample.csv")).first()
+    assert r["soil_moisture"] == 18.5 and r["co2"] == 450.0 and r["light"] is r["soil_temp"] is r["air_humidity"] is None
+    assert (r["site_id"], r["cycle_ts"]) == (3, dt.datetime(2025, 6, 1, 0, 0, 0, 1))
+
+
+def test_reading_export_keeps_awkward_codes(spark, tmp_path):
+    from canopy.plans.ingestion import import_readings
+
+    # An export made up for the test.
+    (tmp_path / "export.csv").write_text('id;codigo_sensor;valor;timestamp_leitura\n1;" a;""b""\nç ";12,5;2025-06-01T00:00:00.5Z\n2; B ;NaN;2025-05-31T21:00:00-03:00\n3;C;1;unknown\n4;D;;2025-06-01T00:00:00Z\n')
+    rows = {r["id"]: (r["sensor_code"], r["value"], r["ts"]) for r in import_readings(spark, str(tmp_path / "export.csv"), f"{tmp_path}/out").collect()}
+    at = dt.datetime(2025, 6, 1)
+    assert rows == {1: ('a;"b"\nç', 12.5, at.replace(microsecond=500_000)), 2: ("B", None, at), 4: ("D", None, at)}
+    assert [r["id"] for r in spark.read.parquet(f"{tmp_path}/out/rejected").collect()] == [3]
 
 
 def test_jdbc_columns_are_renamed_and_cast(spark):

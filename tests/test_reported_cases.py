@@ -1,5 +1,7 @@
 """Cases that once gave wrong results."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from canopy.functions.cleaning import parse_instant
@@ -13,10 +15,10 @@ def test_offset_without_seconds(spark):
     assert [r["s"] and r["s"] - 1748736000 for r in rows] == [0, 10800, 0, 0, None]
 
 
-def test_kpis_report_a_channel_whose_window_holds_only_nulls(spark):
-    aligned = spark.createDataFrame([], "site_id long, bucket timestamp, co2 double")
-    present = spark.createDataFrame([(7, "co2")], "site_id long, channel string")
-    assert [tuple(r) for r in kpis(aligned, present, ["co2"]).collect()] == [(7, "co2", None, None)]
+def test_a_channel_whose_window_holds_only_nulls_has_no_kpi(spark):
+    at = dt.datetime(2025, 6, 1)
+    aligned = spark.createDataFrame([(7, at, None, 1.0), (7, at + dt.timedelta(minutes=1), None, None)], "site_id long, bucket timestamp, co2 double, light double")
+    assert [tuple(r) for r in kpis(aligned, ["co2", "light"]).collect()] == [(7, "light", None, None)]
 
 
 def test_a_large_day_is_written_in_several_files(spark, tmp_path):
