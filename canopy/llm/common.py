@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 #: Most bytes of rows that Spark hands to a Python worker at a time. Its own limit counts rows, and texts can be long.
 BATCH_BYTES = 8 << 20
 

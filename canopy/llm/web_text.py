@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from canopy.llm.common import slices
 from canopy.session import materialize
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?/]?[a-zA-Z][^>]*(?:>|\Z)|[^<]+|<", re.DOTALL)
+#: Comments, tags, text and stray brackets. A quoted attribute value may hold ``>``.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?/]?[a-zA-Z](?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+(?:>|\Z)|[^<]+|<""", re.DOTALL)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)")
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _RAW = frozenset("script style noscript template textarea iframe svg canvas object title".split())
@@ -40,34 +41,65 @@ _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins k
 _ASIDE = frozenset("head nav footer aside form button select dialog menu".split())
 _MAIN = frozenset(("article", "main", "articlebody"))
 _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
-#: Words in class, id or role that name what is not main text.
+#: Words in class, id or role that name what is not main text, and those that may stand beside them in one name.
+#: With any other word the name means something else, as in ``no-sidebar`` or ``social-history``.
 _FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising adbox banner breadcrumb breadcrumbs byline comment comments consent cookie cookies "
     "disclaimer discussion disqus footer form header login masthead menu modal nav navbar navigation newsletter notice pagination pager popup "
     "promo promoted recommended related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split()
 )
+_BESIDE = frozenset(
+    "area bar block body bottom box button buttons col column container content count entry feed field fixed form global group head icon icons inner item items "
+    "left link links list main media module page panel post posts primary right row secondary section site slot small sticky text title top trail unit wrap wrapper".split()
+)
 #: Elements whose start ends an open element of the same kind, and where the search for it stops.
 _CLOSES = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr", "table"), "th": ("tr", "table"), "option": ("select",)}
 
 Block = tuple[str, bool, bool, str]
 
 
+class Element:
+    """An open element: its tag, its name in paths, and whether it is, holds or cannot be main text."""
+
+    __slots__ = ("tag", "path", "main", "aside", "header", "holds_main")
+
+    def __init__(self, tag: str, kind: tuple[str, bool, bool, bool]):
+        self.tag, (self.path, self.main, self.aside, self.header), self.holds_main = tag, kind, False
+
+
 @lru_cache(maxsize=4096)
-def _kind(tag: str, token: str) -> tuple[str, bool, bool]:
-    """An element's name in paths, whether it holds main text, and whether it holds none.
+def _kind(tag: str, token: str) -> tuple[str, bool, bool, bool]:
+    """An element's name in paths, whether it is a main element, whether it is furniture, and whether it is a header.
 
     Names with digits often number the page itself, so paths leave them out.
     """
     names = [n for found in _NAMES.findall(token) for n in "".join(found).lower().split()] if "=" in token else []
-    words = {w for name in names for w in re.split(r"[-_]+", name)}
     main = tag in _MAIN or bool(_MAIN.intersection(names))
-    return ".".join([tag, *(n for n in names if not any(map(str.isdigit, n)))]), main, tag in _ASIDE or (tag not in ("html", "body") and not main and bool(words & _FURNITURE))
+    words = [{w for w in re.split(r"[-_]+", name) if w and not w.isdigit()} for name in names]
+    named = [w & _FURNITURE for w in words if w <= _FURNITURE | _BESIDE]
+    header = tag == "header" or {"header"} in named
+    aside = tag in _ASIDE or (tag not in ("html", "body") and not main and any(found - {"header"} for found in named))
+    return ".".join([tag, *(n for n in names if not any(map(str.isdigit, n)))]), main, aside, header
+
+
+def _aside(own: list[Element], around_main: bool) -> bool:
+    """Whether text in these elements is furniture. Headers are, but for an article's headings.
+
+    ``around_main`` also counts furniture that holds a main element.
+    """
+    main = next((i for i, e in enumerate(own) if e.main), len(own))
+    heading = own[-1].tag in _HEADINGS
+    return any((e.aside or (e.header and (i < main or not heading))) and (around_main or not e.holds_main) for i, e in enumerate(own))
 
 
 def blocks(html: str) -> list[Block]:
-    """The page's text blocks in order: path, whether in a main element, whether in furniture, and text."""
-    out: list[Block] = []
-    stack: list[tuple[str, str, bool, bool]] = []
+    """The page's text blocks in order: path, whether in a main element, whether in furniture, and text.
+
+    An element that holds the page's main element is not furniture, unless
+    there is a main element outside it: comments can be articles, too.
+    """
+    found: list[tuple[list[Element], str]] = []
+    stack: list[Element] = []
     text: list[str] = []
     at = 0
 
@@ -75,11 +107,15 @@ def blocks(html: str) -> list[Block]:
         words = " ".join(unescape("".join(text)).split()) if text else ""
         text.clear()
         if words:
-            own = [s for s in stack if s[0] not in _INLINE]
-            main = next((i for i, s in enumerate(own) if s[2]), None)
-            heading = bool(own) and own[-1][0] in _HEADINGS
-            aside = any(s[3] or (s[0] == "header" and (main is None or i < main or not heading)) for i, s in enumerate(own))
-            out.append(("/".join(s[1] for s in own), main is not None, aside, words))
+            found.append(([e for e in stack if e.tag not in _INLINE], words))
+
+    def push(tag: str, name: str, token: str) -> None:
+        element = Element(tag, _kind(name, token))
+        if element.main or name == "h1":
+            for outer in stack:
+                outer.holds_main |= element.main
+                outer.aside &= outer.tag != "form"  # a form around the whole page
+        stack.append(element)
 
     while at < len(html):
         token = _TOKEN.match(html, at)[0]
@@ -98,8 +134,8 @@ def blocks(html: str) -> list[Block]:
         if name in _INLINE and name != "br":
             if not tag[1] and name not in _VOID and _kind(name, token)[2]:
                 flush()
-                stack.append((name + "*", *_kind(name, token)))
-            elif tag[1] and stack and stack[-1][0] == name + "*":
+                push(name + "*", name, token)
+            elif tag[1] and stack and stack[-1].tag == name + "*":
                 flush()
                 stack.pop()
             continue
@@ -108,21 +144,23 @@ def blocks(html: str) -> list[Block]:
             continue
         flush()
         if tag[1]:
-            opened = next((i for i in reversed(range(len(stack))) if stack[i][0] == name), None)
+            opened = next((i for i in reversed(range(len(stack))) if stack[i].tag == name), None)
             if opened is not None:
                 del stack[opened:]
         elif name not in _VOID:
-            ends = ("p", ()) if stack and any(s[0] == "p" for s in stack[-3:]) else (name, _CLOSES[name]) if name in _CLOSES else None
+            ends = ("p", ()) if stack and any(e.tag == "p" for e in stack[-3:]) else (name, _CLOSES[name]) if name in _CLOSES else None
             if ends:
                 for i in reversed(range(len(stack))):
-                    if stack[i][0] in ends[1]:
+                    if stack[i].tag in ends[1]:
                         break
-                    if stack[i][0] == ends[0]:
+                    if stack[i].tag == ends[0]:
                         del stack[i:]
                         break
-            stack.append((name, *_kind(name, token)))
+            push(name, name, token)
     flush()
-    return out
+    inside = [any(e.main for e in own) for own, _ in found]
+    strict = any(main and not _aside(own, True) for main, (own, _) in zip(inside, found))
+    return [("/".join(e.path for e in own), main, bool(own) and _aside(own, strict or not main), words) for main, (own, words) in zip(inside, found)]
 
 
 def _key(text: str) -> int:
