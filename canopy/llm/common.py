@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 SLICE_CHARS = 2_000_000
 #: Most bytes of rows that Spark hands to a Python worker at a time. Its own limit counts rows, and texts can be long.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def bound_batches(spark: SparkSession) -> None:

@@ -204,7 +204,8 @@ def _search(shared):
                     out.append((n, np.packbits(hit).tobytes(), items, int(hit.sum()), removal_spans(text or "", hit)))
             yield pd.DataFrame(out, columns=["n_words", "hit", "items", "n_hit", "spans"])
 
-    return search
+    # So that Spark searches once where a filter and a projection both use the result.
+    return search.asNondeterministic()
 
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, column: str = "benchmark", window: int = WINDOW_WORDS) -> DataFrame:
