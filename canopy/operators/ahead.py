@@ -37,6 +37,11 @@ def next_match(rows: DataFrame, keys: list[str], time: str, found: Column, chunk
     return joined.withColumn(name, F.coalesce("_here", "_later")).drop("_chunk", "_found", "_here", "_later")
 
 
+def mirrored(time: str | Column) -> Column:
+    """The instant mirrored at 1970, so that looking ahead finds the last earlier row."""
+    return F.timestamp_micros(-F.unix_micros(time))
+
+
 def stretches(rows: DataFrame, keys: list[str], time: str, on: Column, *measures: Column, chunk=CHUNK) -> DataFrame:
     """Unbroken runs of successive rows where ``on`` is true, as long as possible.
 
