@@ -214,8 +214,7 @@ def test_fill_crosses_long_gaps(spark):
 def test_kpi_mean_uses_filled_values(spark):
     rows = [(1, 1, "co2", 10.0, ts(0)), (2, 1, "light", 1.0, ts(30)), (3, 1, "light", 1.0, ts(60)), (4, 1, "co2", 40.0, ts(90))]
     aligned = align(readings_df(spark, rows))
-    present = spark.createDataFrame([(1, "co2")], "site_id long, channel string")
-    r = kpis(aligned, present).first()
+    r = kpis(aligned, ["co2"]).first()
     assert r["latest"] == 40.0 and r["mean"] == pytest.approx(17.5)
 
 
