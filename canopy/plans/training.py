@@ -20,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.channels import DEVICE_DRY_THRESHOLD, FEATURES, LABEL_THRESHOLD
+from canopy.functions.cleaning import as_instant
 from canopy.operators import evaluation as E
+from canopy.operators.drift import feature_distances
 from canopy.operators.latest import complete_rows
 from canopy.operators.model import (
     feature_importances as _importances,
@@ -310,3 +312,16 @@ def score_aligned_rows(spark: SparkSession, root: str) -> DataFrame:
     run = training_run(spark, root)
     rows = complete_rows(aligned_readings(spark, root), FEATURES)
     return score(run.model, rows, run.threshold).select("site_id", "bucket", "prediction", "probability", "confidence", "rule")
+
+
+def feature_drift(spark: SparkSession, root: str, as_of: str = "2025-06-02 00:00:00") -> DataFrame:
+    """How far each day's features have moved from the dataset of a model trained at ``as_of``.
+
+    A distance near 1 on a feature that the model relies on calls for retraining.
+    """
+    from canopy.plans.timeseries import aligned_readings
+
+    _, _, dataset = training_frame(spark, root, as_of)
+    rows = complete_rows(aligned_readings(spark, root), FEATURES).where(F.col("bucket") >= as_instant(as_of))
+    later = materialize_table(rows.select(F.to_date("bucket").alias("day"), *FEATURES), "drift-rows")
+    return feature_distances(materialize_table(dataset.select(*FEATURES), "drift-baseline"), later, "day", FEATURES)
