@@ -11,7 +11,7 @@ from canopy.operators.prefix import running_totals
 def test_distances_equal_a_plain_count_in_ranges_of_any_size(spark):
     rng = random.Random(11)
     old = [(float(rng.randrange(30)), rng.gauss(0, 1)) for _ in range(200)]
-    new = [(day, float(rng.randrange(day, 30 + day)), rng.gauss(day, 1)) for day in (1, 2, 60) for _ in range(50 * day)]
+    new = [(day, float(rng.randrange(day, 30 + day)), rng.gauss(day, 1)) for day in (1, 2, 9) for _ in range(50 * day)]
     tables = spark.createDataFrame(old, "a double, b double"), spark.createDataFrame(new, "day int, a double, b double")
     share = lambda values, x: sum(v <= x for v in values) / len(values)
     for range_rows in (7, 10**6):
@@ -21,8 +21,7 @@ def test_distances_equal_a_plain_count_in_ranges_of_any_size(spark):
             at = "ab".index(feature)
             x, y = [row[at] for row in old], [row[at + 1] for row in new if row[0] == day]
             assert r["n_rows"] == len(y) and r["day_mean"] == pytest.approx(sum(y) / len(y)) and r["baseline_mean"] == pytest.approx(sum(x) / len(x))
-            points = {*x, *y} if day < 60 else {max(x), min(y), *x}
-            assert r["distance"] == pytest.approx(max(abs(share(x, v) - share(y, v)) for v in points))
+            assert r["distance"] == pytest.approx(max(abs(share(x, v) - share(y, v)) for v in {*x, *y}))
 
 
 def test_equal_and_separate_distributions(spark):
