@@ -19,15 +19,17 @@ REVISIT_BYTES = 1000
 CRLF = "\r\n"
 
 
-def store(records: DataFrame, path: str) -> None:
-    """Write ``records`` (any columns, with the binaries ``header`` and ``payload``) as a new archive in ``path``.
+def store(records: DataFrame, payloads: DataFrame, path: str) -> None:
+    """Write a new archive in ``path``.
 
+    ``records`` has ``payload_sha256`` and the binary ``header``, and any other
+    columns. ``payloads`` has the binary ``payload``, as often as it occurs.
     Copies of a payload meet first within each task, so a payload that fills
     much of the input is not sent around in full for every copy.
     """
-    keyed = records.withColumn("payload_sha256", F.sha2("payload", 256))
-    keyed.drop("payload").write.parquet(f"{path}/records")
-    keyed.groupBy("payload_sha256").agg(F.first("payload").alias("payload")).write.parquet(f"{path}/payloads")
+    records.write.parquet(f"{path}/records")
+    distinct = payloads.groupBy(F.sha2("payload", 256).alias("payload_sha256")).agg(F.first("payload").alias("payload"))
+    distinct.write.parquet(f"{path}/payloads")
 
 
 def _verified(spark: SparkSession, path: str) -> DataFrame:
@@ -40,57 +42,68 @@ def restore(spark: SparkSession, path: str) -> DataFrame:
     """The archived rows with ``record``: header, payload and the closing blank lines, as they stand in a WARC file.
 
     A revisit has no payload of its own, so its record ends with its header.
+    ``payload`` is what it refers to.
     """
     joined = spark.read.parquet(f"{path}/records").join(_verified(spark, path), "payload_sha256")
-    payload = F.when(F.col("record_type") == "revisit", F.lit(b"")).otherwise(F.col("payload"))
-    return joined.withColumn("record", F.concat("header", payload, F.lit((2 * CRLF).encode())))
+    revisit = F.contains(F.substring_index(F.decode("header", "UTF-8"), 2 * CRLF, 1), F.lit(f"{CRLF}WARC-Type: revisit{CRLF}"))
+    return joined.withColumn("record", F.concat("header", F.when(revisit, F.lit(b"")).otherwise(F.col("payload")), F.lit((2 * CRLF).encode())))
 
 
-def _uuid(*parts: Column) -> Column:
-    digest = F.md5(F.concat_ws("|", *parts).cast("binary"))
-    return F.concat_ws("-", *[F.substring(digest, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
+def _record_id(page: Column, payload_sha256: Column) -> Column:
+    """A UUID of the free-form version 8 that holds the page's id in its first 16 free digits, and then part of the digest."""
+    page = F.lpad(F.hex(page), 16, "0")
+    parts = [F.substring(page, 1, 8), F.substring(page, 9, 4), F.concat(F.lit("8"), F.substring(page, 13, 3)), F.concat(F.lit("8"), F.substring(page, 16, 1), F.substring(payload_sha256, 1, 2)), F.substring(payload_sha256, 3, 12)]
+    return F.when(page.isNotNull(), F.concat(F.lit("<urn:uuid:"), F.lower(F.concat_ws("-", *parts)), F.lit(">")))
 
 
-def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
-    """WARC records of crawled pages: type, what a revisit refers to, header and payload.
+def _page_of(head: Column, field: str) -> Column:
+    """The id of the page that a header field names by its record's UUID; null without the field."""
+    digits = F.regexp_extract(head, rf"\r\n{field}: <urn:uuid:([0-9a-f]{{8}})-([0-9a-f]{{4}})-8([0-9a-f]{{3}})-8([0-9a-f])", 0)
+    found = F.regexp_replace(F.regexp_extract(digits, r"uuid:(.*)", 1), r"^(.{8})-(.{4})-8(.{3})-8(.)$", "$1$2$3$4")
+    # Ids below zero have their first bit set, so the halves are read apart.
+    half = lambda at: F.conv(F.substring(found, at, 8), 16, 10).cast("long")
+    return F.when(found != "", F.shiftleft(half(1), 32).bitwiseOR(half(9)))
+
+
+def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> tuple[DataFrame, DataFrame]:
+    """WARC records of crawled pages (payload_sha256, header), and their payloads, as ``store`` takes them.
 
     Of equal payloads of at least ``REVISIT_BYTES``, the page with the largest
     id is the response and the others revisit it. Where several rows share
-    that id, each of them is a response. A null page counts as empty.
+    that id, each of them is a response. A null page counts as empty. Kinds
+    are decided on digests, so payloads are not moved for it.
     """
-    payload = F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8")
-    named = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
-    named = named.withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")})
-    newest = named.where(F.col("payload_bytes") >= REVISIT_BYTES).groupBy(F.col("payload_digest").alias("_digest"), F.col("payload_bytes").alias("_bytes"))
-    newest = newest.agg(F.max("page_id").alias("_newest"), F.count("*").alias("_copies")).where("_copies > 1").drop("_copies")
-    typed = named.join(newest, (F.col("payload_digest") == F.col("_digest")) & (F.col("payload_bytes") == F.col("_bytes")), "left")
+    payloads = pages.select("page_id", "url", F.encode(F.coalesce(F.col("html").cast("string"), F.lit("")), "UTF-8").alias("payload"))
+    sha256 = F.sha2("payload", 256)
+    named = payloads.select(F.col("page_id").cast("long"), F.col("url").cast("string"), sha256.alias("payload_sha256"), F.sha1("payload").alias("_sha1"), F.octet_length("payload").alias("_bytes"))
+    newest = named.where(F.col("_bytes") >= REVISIT_BYTES).groupBy("payload_sha256").agg(F.max("page_id").alias("_newest"), F.count("*").alias("_copies"))
+    typed = named.join(newest.where("_copies > 1").drop("_copies"), "payload_sha256", "left")
     revisit = F.col("_newest").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("_newest"))
-    typed = typed.withColumns({"record_type": F.when(revisit, "revisit").otherwise("response"), "refers_to": F.when(revisit, F.col("_newest"))})
     http = f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}{CRLF}"
-    record_id = lambda page: F.concat(F.lit("<urn:uuid:"), _uuid(page.cast("string"), F.col("payload_digest")), F.lit(">"))
     fields = [
-        ("WARC-Type", F.col("record_type")),
-        ("WARC-Record-ID", record_id(F.col("page_id"))),
-        ("WARC-Refers-To", F.when(revisit, record_id(F.col("_newest")))),
+        ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        ("WARC-Record-ID", _record_id(F.col("page_id"), F.col("payload_sha256"))),
+        ("WARC-Refers-To", F.when(revisit, _record_id(F.col("_newest"), F.col("payload_sha256")))),
         ("WARC-Profile", F.when(revisit, F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"))),
         ("WARC-Date", F.lit(date)),
         ("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", " ")),
-        ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
+        ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "_sha1")),
         ("Content-Type", F.lit("application/http; msgtype=response")),
-        ("Content-Length", (F.lit(len(http)) + F.when(revisit, 0).otherwise(F.col("payload_bytes"))).cast("string")),
+        ("Content-Length", (F.lit(len(http)) + F.when(revisit, 0).otherwise(F.col("_bytes"))).cast("string")),
     ]
     lines = F.concat_ws("", F.lit(f"WARC/1.1{CRLF}"), *[F.concat(F.lit(f"{name}: "), value, F.lit(CRLF)) for name, value in fields], F.lit(CRLF + http))
-    return typed.select("page_id", "url", "record_type", "refers_to", F.encode(lines, "UTF-8").alias("header"), "payload")
+    return typed.select("payload_sha256", F.encode(lines, "UTF-8").alias("header")), payloads.select("payload")
 
 
 def archive_pages(pages: DataFrame, path: str | None = None) -> DataFrame:
-    """Archive ``pages`` and report what the archive holds: every page's payload size, digest and kind of record.
+    """Archive ``pages``, rebuild every record, and report what it says: page, payload size and digest, and kind of record.
 
-    Sizes and digests are taken from the stored payload bytes, once for each distinct payload.
+    Size and digest are those of the full payload, also for a revisit.
     """
     spark = pages.sparkSession
     path = path or scratch_path(spark, "archive")
-    store(page_records(pages), path)
-    stored = _verified(spark, path).select("payload_sha256", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
-    records = spark.read.parquet(f"{path}/records").select("page_id", "record_type", "refers_to", "payload_sha256")
-    return records.join(stored, "payload_sha256").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    store(*page_records(pages), path)
+    head = F.substring_index(F.col("record").cast("string"), 2 * CRLF, 1)
+    read = restore(spark, path).select(head.alias("head"), F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
+    kind = F.regexp_extract("head", r"\r\nWARC-Type: (\w+)", 1)
+    return read.select(_page_of(F.col("head"), "WARC-Record-ID").alias("page_id"), "payload_bytes", "payload_digest", kind.alias("record_type"), _page_of(F.col("head"), "WARC-Refers-To").alias("refers_to"))
