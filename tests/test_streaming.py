@@ -67,6 +67,14 @@ def test_stream_bucket_last(spark, small):
     assert_same_rows(rows_of_spark(got, cols), rows_of_spark(want, cols))
 
 
+def test_streams_read_a_folder_named_like_a_file(spark, small):
+    root, chunks = _split_root(small, "readings", "id", 3)
+    os.makedirs(os.path.join(root, "readings.parquet"))
+    _add(root, "readings.parquet", chunks, 0, 3)
+    got, want = buckets.stream_bucket_last(spark, root), timeseries.bucket_last_values(spark, small)
+    assert_same_rows(rows_of_spark(got, want.columns), rows_of_spark(want, want.columns))
+
+
 def test_stream_forward_fill(spark, small):
     root, chunks = _split_root(small, "readings", "id", 4)
     got = _run_twice(fill.stream_forward_fill, spark, root, "readings", chunks)
