@@ -1,7 +1,6 @@
 """Licence statements in running text, and the notices that tell similar licences apart."""
 
 import math
-import re
 
 import pytest
 
@@ -14,6 +13,8 @@ GNU = "is free software: you can redistribute it and/or modify\n# it under the t
     "text, found",
     [
         ("This file, like the rest, is released under the MIT License. See LICENSE.", {"MIT"}),
+        ("we wrote this in spring and it is released under the MIT License so that all may share it and nobody has to ask", {"MIT"}),
+        ("notes from last year licensed under the Apache\nLicense Version 2.0 and others released under the MIT License since May", {"Apache-2.0", "MIT"}),
         ("It works. Licensed under the Apache License, Version 2.0. See below.", {"Apache-2.0"}),
         ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", {"BSD-2-Clause"}),
         ("* Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products\n* derived from this software without specific prior written permission.", {"BSD-3-Clause"}),
@@ -38,9 +39,7 @@ def test_repeated_statements_are_counted(spark):
 
 
 def test_no_statement_can_match_without_a_sign():
-    for name in licenses.NAMES.values():
-        for text in licenses.STATEMENTS:
-            words = re.findall(r"[^\W_]+", text.format(name).lower())
-            pairs = {" ".join(pair) for pair in zip(words, words[1:])}
-            silent = [p for p in pairs if not any(sign in p for sign in licenses.SIGNS)]
-            assert len(silent) < math.ceil(len(pairs) * licenses.LEAST_DICE / (2 - licenses.LEAST_DICE)), text.format(name)
+    for license, pairs, signs, fewest, _ in licenses._known(licenses.templates(), licenses.LEAST_DICE):
+        assert fewest == math.ceil(len(pairs) * licenses.LEAST_DICE / (2 - licenses.LEAST_DICE)), license
+        silent = [p for p in pairs if p not in signs]
+        assert len(silent) < fewest, license
