@@ -1,7 +1,5 @@
 """Licence statements in running text, and the notices that tell similar licences apart."""
 
-import math
-
 import pytest
 
 from canopy.llm import licenses
@@ -40,6 +38,6 @@ def test_repeated_statements_are_counted(spark):
 
 def test_no_statement_can_match_without_a_sign():
     for license, pairs, signs, fewest, _ in licenses._known(licenses.templates(), licenses.LEAST_DICE):
-        assert fewest == math.ceil(len(pairs) * licenses.LEAST_DICE / (2 - licenses.LEAST_DICE)), license
-        silent = [p for p in pairs if p not in signs]
-        assert len(silent) < fewest, license
+        silent = len([p for p in pairs if p not in signs])
+        assert silent < fewest, license
+        assert 2 * silent / (silent + len(pairs)) < licenses.LEAST_DICE, license
