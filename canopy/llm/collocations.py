@@ -4,9 +4,10 @@ A phrase scores by how much more often it occurs than its two parts would by
 chance, at the cut that explains it best. Its parts occur at least as often as
 the phrase, so no phrase that starts with a word of count ``f`` can score more
 than ``n / f``. Phrases are therefore grown from the rarest allowed first words
-on. A language is settled once the bound of its next first word lies below the
-score of its last wanted phrase, so its commonest words are often never
-expanded.
+on, a limited number of words at first. A language is settled once no phrase of
+its next first word can rank before its last wanted phrase, so most of its words
+are often never expanded. Among equal bounds, words go in the order in which
+equal scores rank.
 
 Texts are read once and stored as numbers of words. Phrases grow by one word
 at a time, and only where the shorter phrase is frequent. Which phrases are
@@ -31,8 +32,10 @@ from canopy.session import materialize, temporary_tables
 
 #: Bits for each phrase in a bitmap, and the most and fewest bits it has: 16 MB and 4 KB.
 PHRASE_BITS, MOST_BITS, FEWEST_BITS = 32, 1 << 27, 1 << 15
-#: First words are expanded in steps: those up to so many times as frequent as the last step's.
-STEP = 64
+#: First words are expanded in steps: each language's rarest ones, about so many, then so many times as many at each further step.
+FIRST_WORDS, STEP = 32_768, 8
+#: Groups in which the words of a language are put in order.
+GROUPS = 64
 #: Phrase occurrences that a task holds before it counts them.
 BLOCK_ROWS = 1_000_000
 #: Characters that are stored together.
@@ -119,11 +122,11 @@ def _bitmap(phrases: DataFrame, size: int) -> Bitmap:
     return Bitmap(parts.collect(), bits)
 
 
-def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The stored texts as hashes of words; 0 stands between pieces."""
+def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The stored texts as places in a list of words, and the hashes of that list; 0 stands between pieces in both."""
     for batch in batches:
         for codes, keys in zip(batch.column("codes"), batch.column("keys")):
-            yield keys.values.to_numpy()[codes.values.to_numpy()]
+            yield codes.values.to_numpy(), keys.values.to_numpy()
 
 
 def _tallied(rows: Iterator[dict[str, np.ndarray]], by: list[str], how: list[tuple[str, str]]) -> Iterator[pa.RecordBatch]:
@@ -144,51 +147,52 @@ def _tallied(rows: Iterator[dict[str, np.ndarray]], by: list[str], how: list[tup
         yield from tally()
 
 
-def _grown(texts: DataFrame, shorter: Bitmap, words: Bitmap, size: int, least: int) -> DataFrame:
-    """Count the phrases of ``size`` words (w0, w1 and so on) that add a frequent word to one in ``shorter``; keep frequent ones."""
-    shared, names = texts.sparkSession.sparkContext.broadcast((shorter, words)), _names(size)
+def _grown(texts: DataFrame, first: Bitmap, shorter: Bitmap, words: Bitmap, size: int, least: int) -> DataFrame:
+    """Count the phrases of ``size`` words (w0, w1 and so on) that start with a word in ``first`` and add a frequent one to a phrase in ``shorter``; keep frequent ones."""
+    shared, names = texts.sparkSession.sparkContext.broadcast((first, shorter, words)), _names(size)
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-        starts, ends = shared.value
-        for keys in _streams(batches):
-            if len(keys) < size:
+        begins, starts, frequent = shared.value
+        for codes, keys in _streams(batches):
+            if len(codes) < size:
                 continue
-            last = ends.holds([keys]) & (keys != 0)
-            at = np.flatnonzero(last[size - 1 :])
-            for i in range(size - 1):
-                at = at[keys[at + i] != 0]
-            at = at[starts.holds([keys[at + i] for i in range(size - 1)])]
-            yield {name: keys[at + i] for i, name in enumerate(names)}
+            known = frequent.holds([keys]) & (keys != 0)
+            at = np.flatnonzero((known & begins.holds([keys]))[codes[: len(codes) - size + 1]])
+            for i in range(1, size):
+                at = at[known[codes[at + i]]]
+            at = at[starts.holds([keys[codes[at + i]] for i in range(size - 1)])]
+            yield {name: keys[codes[at + i]] for i, name in enumerate(names)}
 
     kinds = ", ".join(f"{name} long" for name in names)
     found = texts.select("codes", "keys").mapInArrow(lambda batches: _tallied(phrases(batches), names, []), f"{kinds}, n long")
     return found.groupBy(*names).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def _measured(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """How often each of the ``wanted`` phrases occurs (n), and whether one and the same word always precedes or follows it (fixed)."""
-    shared, names = texts.sparkSession.sparkContext.broadcast(_bitmap(wanted, size)), _names(size)
+def _measured(texts: DataFrame, wanted: DataFrame, longest: int) -> DataFrame:
+    """How often each ``wanted`` phrase of 2 to ``longest`` words occurs (n), and whether one and the same word always precedes or follows it (fixed)."""
+    names = _names(longest)
+    columns = lambda size: [F.get("phrase", F.lit(i)).alias(name) for i, name in enumerate(_names(size))]
+    bitmaps = {size: _bitmap(wanted.where(F.size("phrase") == size).select(*columns(size)), size) for size in range(2, longest + 1)}
+    shared = texts.sparkSession.sparkContext.broadcast((_bitmap(wanted.select(*columns(1)).distinct(), 1), bitmaps))
 
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-        looked_for = shared.value
-        for keys in _streams(batches):
-            keys = np.r_[keys, np.zeros(size, dtype=np.int64)]
-            at = np.flatnonzero(keys[: len(keys) - size])
-            for i in range(1, size):
-                at = at[keys[at + i] != 0]
-            at = at[looked_for.holds([keys[at + i] for i in range(size)])]
-            yield {name: keys[at + i] for i, name in enumerate(names)} | {"before": keys[at - 1], "after": keys[at + size]}
+        begins, looked_for = shared.value
+        for codes, keys in _streams(batches):
+            codes = np.r_[codes, np.zeros(longest, dtype=codes.dtype)]
+            start = np.flatnonzero((begins.holds([keys]) & (keys != 0))[codes])
+            for size in range(2, longest + 1):
+                start = start[codes[start + size - 1] != 0]
+                at = start[looked_for[size].holds([keys[codes[start + i]] for i in range(size)])]
+                own = {name: keys[codes[at + i]] if i < size else np.zeros(len(at), dtype=np.int64) for i, name in enumerate(names)}
+                yield own | {"before": keys[codes[at - 1]], "after": keys[codes[at + size]]}
 
     sides = [(side, end) for side in ("before", "after") for end in ("min", "max")]
     kinds = ", ".join(f"{name} long" for name in [*names, "n", *(f"{end}_{side}" for side, end in sides)])
     found = texts.select("codes", "keys").mapInArrow(lambda batches: _tallied(phrases(batches), names, sides), kinds)
     found = found.groupBy(*names).agg(F.sum("n").alias("n"), *[getattr(F, end)(f"{end}_{side}").alias(f"{end}_{side}") for side, end in sides])
     fixed = [(F.col(f"min_{side}") == F.col(f"max_{side}")) & (F.col(f"min_{side}") != 0) for side in ("before", "after")]
-    return found.join(wanted.select(*names), names, "left_semi").select(*names, "n", (fixed[0] | fixed[1]).alias("fixed"))
-
-
-def _as_list(phrases: DataFrame, size: int, *others: str | Column) -> DataFrame:
-    return phrases.select(F.array(*_names(size)).alias("phrase"), *others)
+    found = found.select(F.array_remove(F.array(*names), F.lit(0).cast("long")).alias("phrase"), "n", (fixed[0] | fixed[1]).alias("fixed"))
+    return found.join(wanted, "phrase", "left_semi")
 
 
 def _score(n: Column, a: Column, left: Column, right: Column) -> Column:
@@ -201,16 +205,15 @@ def _score(n: Column, a: Column, left: Column, right: Column) -> Column:
 
 def _scored(texts: DataFrame, found: dict[int, DataFrame], words: DataFrame, how: Mining) -> DataFrame:
     """lang, phrase (as hashes), a, l, r, n and score of the grown phrases that no longer one stands for."""
-    counts, own = [words.select(F.array("key").alias("part"), F.col("f").alias("count"))], []
-    for size in range(2, how.words):
-        tails = [found[longer].select(*[F.col(f"w{i + longer - size}").alias(f"w{i}") for i in range(size)]) for longer in range(size + 1, how.words + 1)]
-        wanted = reduce(DataFrame.unionByName, tails, found[size].select(*_names(size))).distinct()
-        measured = materialize(_measured(texts, materialize(wanted, "wanted-phrases"), size), "phrase-parts")
-        counts.append(_as_list(measured, size, F.col("n").alias("count")).withColumnRenamed("phrase", "part"))
-        own.append(_as_list(found[size].join(measured.where("NOT fixed").select(*_names(size)), _names(size), "left_semi"), size, F.col("n").alias("a")))
-    own.append(_as_list(found[how.words], how.words, F.col("n").alias("a")))
-    parts = reduce(DataFrame.unionByName, counts)
-    cuts = reduce(DataFrame.unionByName, own).select("phrase", "a", F.explode(F.sequence(F.lit(1), F.size("phrase") - 1)).alias("k"))
+    own = reduce(DataFrame.unionByName, [rows.select(F.array(*_names(size)).alias("phrase"), F.col("n").alias("a")) for size, rows in found.items()])
+    parts = words.select(F.array("key").alias("part"), F.col("f").alias("count"))
+    if how.words > 2:
+        tails = own.select(F.explode(F.transform(F.sequence(F.lit(0), F.size("phrase") - 2), lambda i: F.slice("phrase", i + 1, F.size("phrase")))).alias("phrase"))
+        wanted = materialize(tails.where(F.size("phrase") < how.words).distinct(), "wanted-phrases")
+        measured = materialize(_measured(texts, wanted, how.words - 1), "phrase-parts")
+        parts = parts.unionByName(measured.select(F.col("phrase").alias("part"), F.col("n").alias("count")))
+        own = own.join(measured.where("fixed").select("phrase"), "phrase", "left_anti")
+    cuts = own.select("phrase", "a", F.explode(F.sequence(F.lit(1), F.size("phrase") - 1)).alias("k"))
     cuts = cuts.select("phrase", "a", "k", F.slice("phrase", 1, F.col("k")).alias("head"), F.slice("phrase", F.col("k") + 1, F.size("phrase")).alias("tail"))
     cuts = cuts.join(parts.select(F.col("part").alias("head"), F.col("count").alias("l")), "head").join(parts.select(F.col("part").alias("tail"), F.col("count").alias("r")), "tail")
     sized = cuts.join(words.select(F.col("key").alias("_first"), "lang", "n"), F.get("phrase", F.lit(0)) == F.col("_first"))
@@ -242,31 +245,34 @@ def collocations(docs: DataFrame, how: Mining = Mining()) -> DataFrame:
         each = texts.select("lang", F.explode(F.arrays_zip(F.slice("keys", F.lit(2), F.size("keys")).alias("key"), F.col("words").alias("word"), F.col("counts").alias("f"))).alias("w"))
         counted = materialize(each.groupBy("lang", "w.key", "w.word").agg(F.sum("w.f").alias("f")).withColumn("word", F.col("word").cast("string")), "word-counts")
         sizes = counted.groupBy("lang").agg(F.sum("f").alias("n"))
-        words = materialize(counted.where(F.col("f") >= how.least).join(F.broadcast(sizes), "lang").withColumn("w0", F.col("key")), "frequent-words")
+        group = Window.partitionBy("lang", F.pmod("key", F.lit(GROUPS))).orderBy("f", "word")
+        words = counted.where(F.col("f") >= how.least).join(F.broadcast(sizes), "lang").withColumn("w0", F.col("key"))
+        words = materialize(words.withColumn("place", F.row_number().over(group)), "frequent-words")
         ends = _bitmap(words, 1)
         bound = _score(F.col("n"), F.col("f"), F.col("f"), F.col("f"))
-        top, scored, reached, most = None, None, 0, words.agg(F.max("f")).first()[0] or 0
+        order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
+        best, reached, limit, most = None, 0, max(1, FIRST_WORDS // GROUPS), words.agg(F.max("place")).first()[0] or 0
         while reached < most:
-            limit = max(reached, how.least) * STEP
-            first = words.where((F.col("f") > reached) & (F.col("f") <= limit))
-            if top is not None:
-                first = first.join(F.broadcast(top), "lang", "left").where(F.col("least").isNull() | (bound >= F.col("least")))
-            reached = limit
+            first = words.where((F.col("place") > reached) & (F.col("place") <= limit))
+            if best is not None:
+                last = best.where(F.col("rank") == how.best).select("lang", F.struct("score", "a").alias("_last"), F.col("phrase").alias("_phrase"))
+                own = F.struct(bound.alias("score"), F.col("f").alias("a"))
+                first = first.join(F.broadcast(last), "lang", "left").where(F.col("_last").isNull() | (own > F.col("_last")) | ((own == F.col("_last")) & (F.col("word") < F.col("_phrase"))))
+            reached, limit = limit, limit * STEP
             if first.isEmpty():
                 continue
-            found, shorter = {}, _bitmap(first, 1)
+            begins = shorter = _bitmap(first, 1)
+            found = {}
             for size in range(2, how.words + 1):
-                found[size] = materialize(_grown(texts, shorter, ends, size, how.least), "grown-phrases")
+                found[size] = materialize(_grown(texts, begins, shorter, ends, size, how.least), "grown-phrases")
                 shorter = _bitmap(found[size], size) if size < how.words else None
             # A bitmap may let other first words through. They belong to another step.
             found = {size: rows.join(first.select("w0"), "w0", "left_semi") for size, rows in found.items()}
-            more = materialize(_scored(texts, found, words, how), "scored-phrases")
-            scored = more if scored is None else scored.unionByName(more)
-            place = F.row_number().over(Window.partitionBy("lang").orderBy(F.col("score").desc()))
-            top = materialize(scored.withColumn("_place", place).where(F.col("_place") == how.best).select("lang", F.col("score").alias("least")), "least-scores")
-        if scored is None:
+            more = _spelled(materialize(_scored(texts, found, words, how), "scored-phrases"), words)
+            more = more.select("lang", F.col("text").alias("phrase"), "a", "l", "r", "n", "score")
+            both = more if best is None else more.unionByName(best.drop("rank"))
+            ranked = both.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= how.best)
+            best = materialize(ranked, "best-phrases")
+        if best is None:
             return docs.sparkSession.createDataFrame([], "lang string, rank int, phrase string, a long, l long, r long, n long, score long")
-        last = scored.join(F.broadcast(top), "lang", "left").where(F.col("least").isNull() | (F.col("score") >= F.col("least"))).drop("least")
-        order = Window.partitionBy("lang").orderBy(F.col("score").desc(), F.col("a").desc(), "text")
-        ranked = _spelled(last, words).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= how.best)
-        return keep(ranked.select("lang", "rank", F.col("text").alias("phrase"), "a", "l", "r", "n", "score"), "collocations")
+        return keep(best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score"), "collocations")

@@ -81,6 +81,8 @@ def _phrases(rows, how):
 @pytest.mark.parametrize("step", [8, 64])
 def test_phrases_equal_brute_force(spark, monkeypatch, step):
     monkeypatch.setattr(collocations, "STEP", step)
+    monkeypatch.setattr(collocations, "GROUPS", 1)
+    monkeypatch.setattr(collocations, "FIRST_WORDS", 2)
     rng = random.Random(9)
     words = [*"abcdefghij", "É", "é", "|", "\u00a0x", "New", "York", "city"]
     rows = []
@@ -94,6 +96,21 @@ def test_phrases_equal_brute_force(spark, monkeypatch, step):
     assert sorted(tuple(r) for r in collocations.collocations(table, how).collect()) == _phrases(rows, how)
 
 
+def test_few_of_many_equal_phrases_are_grown(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "FIRST_WORDS", 64)
+    scored, grown = collocations._scored, []
+
+    def counted(texts, found, words, how):
+        grown.append(found[2].count())
+        return scored(texts, found, words, how)
+
+    monkeypatch.setattr(collocations, "_scored", counted)
+    rows, how = [("en", f"a{i:03} b{i:03}") for i in range(400)] * 8, collocations.Mining(words=3, least=8, best=5)
+    found = collocations.collocations(spark.createDataFrame(rows, "lang string, text string").repartition(4), how).collect()
+    assert sorted(tuple(r) for r in found) == _phrases(rows, how)
+    assert sum(grown) < 200
+
+
 def test_phrases_on_an_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
