@@ -124,7 +124,10 @@ def _candidates(sets: DataFrame, classes: DataFrame, how: Similarity) -> DataFra
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, how: Similarity) -> DataFrame:
-    """The pairs (a, b) with their symmetric ``distance`` and whether they are ``similar``."""
+    """The pairs (a, b) with their symmetric ``distance`` and whether they are ``similar``. Only the sets of some pair are moved."""
+    pairs = materialize(pairs, "compared-pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = sets.join(paired, "id", "left_semi")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("_x"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("_y"))
     both = pairs.join(left, "a").join(right, "b")
@@ -197,11 +200,13 @@ def similar_documents(docs: DataFrame, how: Similarity = Similarity()) -> DataFr
     returned as often as they occur. ``set_digest`` is equal for equal sets.
     """
     with temporary_tables(docs.sparkSession) as keep:
-        firsts = materialize(_sets(docs, how, whole=False), "first-shingle-sets")
-        sets = keep(firsts.select("doc_id", "n", "digest"), "shingle-sets")
-        classes = sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n"))
-        classes = materialize(classes, "set-classes")
-        near = materialize(_candidates(firsts.select("n", "digest", "shingles"), classes, how), "near-classes")
+        # The first shingles take the most room, and only this step needs them.
+        with temporary_tables(docs.sparkSession) as keep_here:
+            firsts = materialize(_sets(docs, how, whole=False), "first-shingle-sets")
+            sets = keep(firsts.select("doc_id", "n", "digest"), "shingle-sets")
+            classes = sets.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n"))
+            classes = keep_here(classes, "set-classes")
+            near = keep_here(_candidates(firsts.select("n", "digest", "shingles"), classes, how), "near-classes")
         texts = docs.select("doc_id", "text").join(near.select(F.col("least_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
         full = _sets(texts, how, whole=True).join(near, "digest").dropDuplicates(["digest"])
         full = materialize(full.select(F.monotonically_increasing_id().alias("id"), "digest", "least_id", "n", "shingles", "bits"), "full-sets")

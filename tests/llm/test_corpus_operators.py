@@ -1,6 +1,7 @@
 """Corpus operators against brute force, exact round trips and hand-made edge cases. All texts are made up for the tests."""
 
 import hashlib
+import os
 import random
 import re
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from canopy.llm import archive, decontamination, fingerprint, jaccard, language, licenses, packing, personal_data, toxicity, web_text
+from canopy.session import scratch_path
 
 DOCS = "doc_id long, text string, lang string, score double"
 
@@ -46,6 +48,25 @@ def test_similar_documents_on_odd_rows(odd):
     assert all(r["component_id"] == r["doc_id"] for r in rows if r["n_shingles"] == 0)
 
 
+def test_first_shingles_are_removed_before_sets_are_compared(spark, odd, monkeypatch):
+    folder, links, seen = os.path.dirname(scratch_path(spark, "any")), jaccard._links, []
+
+    def watched(sets, how):
+        seen.append([name for name in os.listdir(folder) if name.startswith(("first-shingle-sets", "near-classes"))])
+        return links(sets, how)
+
+    monkeypatch.setattr(jaccard, "_links", watched)
+    assert jaccard.similar_documents(odd).count() == 7
+    assert [name.rsplit("-", 1)[0] for name in seen[0]] == ["near-classes"]
+
+
+def test_only_sets_of_a_pair_are_moved_to_compare_them(spark):
+    sets = spark.createDataFrame([(1, [1, 2, 3]), (2, [1, 2, 3]), (3, [7])], "id long, shingles array<long>")
+    compared = jaccard._verified(spark.createDataFrame([(1, 2)], "a long, b long"), sets, jaccard.Similarity())
+    assert [tuple(r) for r in compared.collect()] == [(1, 2, 0, True)]
+    assert "LeftSemi" in compared._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_contamination_equals_brute_force(spark):
     rng = random.Random(5)
     words = lambda n: [rng.choice("ab cd ef gh ij kl".split()) for _ in range(n)]
