@@ -164,10 +164,12 @@ def _links(sets: DataFrame, how: Similarity) -> DataFrame:
     groups = components(links).select(F.col("node").alias("id"), "root")
     reached = tried.select("a", "alone", "b", "distance").unionByName(near.where("a = b").select("a", "alone", "b", F.lit(0).alias("distance")))
     pivot = reached.groupBy(F.col("a").alias("id")).agg(F.slice(F.sort_array(F.collect_set(F.struct("alone", "b", "distance"))), 1, PIVOTS).alias("pivots"))
-    known = bounds.select("id").join(groups, "id", "left").join(pivot, "id", "left").select("id", F.coalesce("root", "id").alias("root"), "pivots")
-    placed = first.join(materialize(known, "set-groups"), "id")
+    known = marks.select("id", "bits").join(groups, "id", "left").join(pivot, "id", "left").select("id", F.coalesce("root", "id").alias("root"), "pivots", "bits")
+    known = materialize(known, "set-groups")
+    # There are many shingles to a set, so its bitmap and pivots join only those that are left.
+    placed = first.join(known.select("id", "root"), "id")
     mixed = placed.groupBy("s").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x < y").select("s")
-    placed = materialize(placed.join(mixed, "s").join(marks.select("id", "bits"), "id"), "open-shingles")
+    placed = materialize(placed.join(mixed, "s").join(known.select("id", "pivots", "bits"), "id"), "open-shingles")
 
     x, y = placed.alias("x"), placed.alias("y")
     at = lambda name: (F.col(f"x.{name}"), F.col(f"y.{name}"))

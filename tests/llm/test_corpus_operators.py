@@ -60,6 +60,33 @@ def test_first_shingles_are_removed_before_sets_are_compared(spark, odd, monkeyp
     assert [name.rsplit("-", 1)[0] for name in seen[0]] == ["near-classes"]
 
 
+def test_bitmaps_and_pivots_join_only_the_shingles_that_are_left(spark, monkeypatch):
+    store, plans = jaccard.materialize, {}
+
+    def watched(df, label):
+        plans[label] = df._jdf.queryExecution().optimizedPlan()
+        return store(df, label)
+
+    def children(plan):
+        return [plan.children().apply(i) for i in range(plan.children().size())]
+
+    def columns(plan):
+        return {plan.output().apply(i).name() for i in range(plan.output().size())}
+
+    monkeypatch.setattr(jaccard, "materialize", watched)
+    words = [f"w{i}" for i in range(60)]
+    jaccard.similar_documents(spark.createDataFrame([(i, " ".join([*words, f"x{i}"])) for i in range(3)], "doc_id long, text string")).collect()
+    plan = plans["open-shingles"]
+    while plan.nodeName() != "Join":
+        (plan,) = children(plan)
+    assert {"s", "bits", "pivots"} <= columns(plan)
+    below = children(plan)
+    while below:
+        plan = below.pop()
+        assert "s" not in columns(plan) or not {"bits", "pivots"} & columns(plan)
+        below += children(plan)
+
+
 def test_only_sets_of_a_pair_are_moved_to_compare_them(spark):
     sets = spark.createDataFrame([(1, [1, 2, 3]), (2, [1, 2, 3]), (3, [7])], "id long, shingles array<long>")
     compared = jaccard._verified(spark.createDataFrame([(1, 2)], "a long, b long"), sets, jaccard.Similarity())
